@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import boundary, events, runs
+from ..operators import boundary, events, runs, sketches
 from ..sources import trace
 from . import tables
 
@@ -201,3 +201,10 @@ def excluded_job_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_usage_jobs(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return boundary.top_usage_jobs(usage_samples(spark, folder), k)
+
+
+def approx_distinct_tasks_per_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sampled tasks per job, from a mergeable sketch."""
+    return sketches.approx_distinct_per_key(
+        usage_samples(spark, folder), "job_id", "task_index", estimate="est_tasks"
+    )
