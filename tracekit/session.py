@@ -43,10 +43,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder "
-            "(for example on HDFS) before running jobs that cut lineage"
-        )
+        # Unset: fall back to a folder beside the session's tables, which lives
+        # on the same shared storage as the warehouse.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_tracekit_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -88,3 +88,22 @@ def list_child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the data files under ``path`` (recursively), skipping hidden ones."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    found = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        p = it.next().getPath()
+        if not p.getName().startswith(("_", ".")):
+            found.append(p.toString())
+    return sorted(found)
