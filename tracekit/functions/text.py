@@ -6,7 +6,7 @@ codegen and never calls back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal integer: optional minus sign, then digits; no spaces, no plus sign.
@@ -28,6 +28,17 @@ def split_fields(line: str | Column, sep: str = ",") -> Column:
     return F.split(col(line), _regex_literal(sep), -1)
 
 
+def with_split_fields(df: DataFrame, line: str | Column, name: str, sep: str = ",") -> DataFrame:
+    """Add ``name``: the split fields of ``line``, computed once per row.
+
+    Filters on the fields would otherwise be pushed below the projection with
+    the split inlined into every reference, splitting each line many times.
+    Producing the array from a one-element ``explode`` (a generator) keeps it
+    a materialized column that later filters and projections read.
+    """
+    return df.select("*", F.explode(F.array(split_fields(line, sep))).alias(name))
+
+
 def field(fields: Column, pos: int) -> Column:
     """Field at 0-based ``pos``; null when the record is shorter."""
     return F.get(fields, pos)

@@ -9,11 +9,15 @@ The plain form joins every run of a task with every sample of it and filters,
 so its cost is runs x samples per task. ``match_boundary_samples`` instead cuts
 the time axis into buckets of one sample period: a run is sent to the (at most
 two) buckets of its endpoints and a sample to the buckets it touches, and the
-join key becomes (job, task, bucket). Each kept pair is emitted from exactly
-one bucket (the start's when the start matches, else the end's), so no
-``distinct`` is needed and real duplicates survive. Samples that span more
-buckets than ``max_buckets`` (never the case for well-formed samples) take an
-exact plain join instead, so nothing is capped or lost.
+join key becomes (job, task, tier, bucket). Each kept pair is emitted from
+exactly one bucket (the start's when the start matches, else the end's), so no
+``distinct`` is needed and real duplicates survive.
+
+A sample spanning ``max_buckets`` buckets or more (never the case for
+well-formed samples) is not spread over its buckets: it goes to tier 1 as a
+single row, where every run of its task also has one row, so it meets each of
+them once. Both tiers are one join over one scan of each side; nothing is
+capped or lost.
 """
 
 from __future__ import annotations
@@ -68,30 +72,41 @@ def match_boundary_samples(
     run_cols = [c for c in runs.columns if c not in TASK]
     sample_cols = [c for c in samples.columns if c not in TASK]
 
-    r = runs.withColumn("__rb0", floor_div("run_start", bucket_width)).withColumn(
-        "__rb1", floor_div("run_end", bucket_width)
+    rb0, rb1 = floor_div("run_start", bucket_width), floor_div("run_end", bucket_width)
+    run_slots = F.array_distinct(
+        F.array(
+            F.struct(F.lit(0).alias("tier"), rb0.alias("b")),
+            F.struct(F.lit(0).alias("tier"), rb1.alias("b")),
+            F.struct(F.lit(1).alias("tier"), F.lit(0).cast("bigint").alias("b")),
+        )
+    )
+    r = runs.withColumn("__rb0", rb0).withColumn("__rb1", rb1).withColumn(
+        "__slot", F.explode(run_slots)
     )
-    s = samples.where(F.col("sample_start") <= F.col("sample_end"))
-    s = s.withColumn("__sb0", floor_div("sample_start", bucket_width)).withColumn(
-        "__sb1", floor_div("sample_end", bucket_width)
+
+    sb0, sb1 = floor_div("sample_start", bucket_width), floor_div("sample_end", bucket_width)
+    narrow = sb1 - sb0 < max_buckets
+    sample_slots = F.when(
+        narrow,
+        F.transform(
+            F.sequence(sb0, sb1), lambda b: F.struct(F.lit(0).alias("tier"), b.alias("b"))
+        ),
+    ).otherwise(F.array(F.struct(F.lit(1).alias("tier"), F.lit(0).cast("bigint").alias("b"))))
+    # An inverted period holds no point, so it can never match.
+    s = samples.where(F.col("sample_start") <= F.col("sample_end")).withColumn(
+        "__slot", F.explode(sample_slots)
     )
-    narrow = s.where(F.col("__sb1") - F.col("__sb0") < max_buckets)
-    wide = s.where(F.col("__sb1") - F.col("__sb0") >= max_buckets)
 
-    r_x = r.withColumn("__b", F.explode(F.array_distinct(F.array("__rb0", "__rb1"))))
-    s_x = narrow.withColumn("__b", F.explode(F.sequence("__sb0", "__sb1")))
+    r = r.select("*", F.col("__slot.tier").alias("__tier"), F.col("__slot.b").alias("__b")).drop("__slot")
+    s = s.select("*", F.col("__slot.tier").alias("__tier"), F.col("__slot.b").alias("__b")).drop("__slot")
     start_in, end_in = _contains("run_start"), _contains("run_end")
-    keep = (start_in & (F.col("__b") == F.col("__rb0"))) | (
+    by_bucket = (start_in & (F.col("__b") == F.col("__rb0"))) | (
         ~start_in & end_in & (F.col("__b") == F.col("__rb1"))
     )
+    keep = F.when(F.col("__tier") == 0, by_bucket).otherwise(start_in | end_in)
     out_cols = [*TASK, *run_cols, *sample_cols]
-    bucketed = r_x.join(s_x, [*TASK, "__b"]).where(keep).select(*out_cols)
-    exact = r.join(wide, TASK).where(start_in | end_in).select(*out_cols)
-    return (
-        bucketed.unionByName(exact)
-        .withColumn("start_in", start_in)
-        .withColumn("end_in", end_in)
-    )
+    matched = r.join(s, [*TASK, "__tier", "__b"]).where(keep).select(*out_cols)
+    return matched.withColumn("start_in", start_in).withColumn("end_in", end_in)
 
 
 def format_usage_records(samples: DataFrame) -> DataFrame:

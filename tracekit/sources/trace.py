@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import field, is_long, split_fields, strict_long
+from ..functions.text import field, is_long, strict_long, with_split_fields
 from ..schemas import MAX_TIME_CHARS, RUN_FIELDS, TASK_EVENT_FIELDS, TASK_USAGE_FIELDS
 
 _F = "__fields"
@@ -46,7 +46,7 @@ def usage_line_reason(fields: Column) -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_F, split_fields("line"))
+    return with_split_fields(lines, "line", _F)
 
 
 def _apply_policy(df: DataFrame, reason: Column, on_error: str, what: str) -> DataFrame:
@@ -108,9 +108,9 @@ def quarantine_usage_lines(lines: DataFrame) -> DataFrame:
 
 def line_reasons(lines: DataFrame, log: str) -> DataFrame:
     """``(log, file_name, reason)`` for every line; usable lines get reason ``ok``."""
-    fields = split_fields("line")
+    fields = F.col(_F)
     reason = event_line_reason(fields) if log == "task_events" else usage_line_reason(fields)
-    return lines.select(
+    return _with_fields(lines).select(
         F.lit(log).alias("log"), "file_name", F.coalesce(reason, F.lit("ok")).alias("reason")
     )
 
@@ -123,7 +123,7 @@ def scan_run_intervals(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     in positions 1-4 are dropped, or fail the job with ``on_error='fail'``.
     """
     inner = F.expr("substr(line, 2, length(line) - 2)")
-    df = lines.withColumn(_F, split_fields(inner))
+    df = with_split_fields(lines, inner, _F)
     keys_ok = F.lit(True)
     for i in (1, 2, 3, 4):
         keys_ok = keys_ok & is_long(field(F.col(_F), i))
