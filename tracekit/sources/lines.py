@@ -60,7 +60,10 @@ def read_text_lines(
     )
     splits = splits.withColumn("__file_off", F.coalesce(F.sum("__n").over(in_file), F.lit(0)))
     splits = splits.withColumn("__group_off", F.coalesce(F.sum("__n").over(in_group), F.lit(0)))
-    joined = raw.join(splits.drop("__n", *groups), ["file_name", "__block"])
+    # One row per input split: the same bound as the split list the driver
+    # already plans for the scan, so broadcasting it is safe and keeps the
+    # lines themselves from being shuffled.
+    joined = raw.join(F.broadcast(splits.drop("__n", *groups)), ["file_name", "__block"])
     index = F.col("__mid") - F.col("__first") + 1
     return joined.select(
         "file_name",
