@@ -75,3 +75,13 @@ def _null_safe_equal(left: DataFrame, right: DataFrame, keys: list[str]) -> Colu
         c = left[k].eqNullSafe(F.col(f"__k_{k}"))
         cond = c if cond is None else cond & c
     return cond
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first (one small job over the lookup table), so the
+    broadcast side has a checked size; a larger table is returned unmarked
+    and joins by shuffle instead.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ordering import number_rows
+from ..functions.ordering import broadcast_if_small, number_rows
 from ..functions.text import decimal_or_null, join_fields
 from ..functions.timeaxis import floor_div
 from ..schemas import SAMPLE_PERIOD_MICROS, USAGE_METRICS
@@ -34,13 +34,20 @@ TASK = ["job_id", "task_index"]
 RUN_KEY = ["job_id", "task_index", "run_start", "run_end"]
 
 
+# Largest exclusion list broadcast to every task (8 bytes per id).
+MAX_BROADCAST_IDS = 4_000_000
+
+
 def exclude_jobs(df: DataFrame, excluded: DataFrame, column: str = "job_id") -> DataFrame:
     """Rows whose job is not listed in ``excluded`` (a one-column table of ids).
 
-    A left anti join: the planner broadcasts the list when its measured size
-    is under the broadcast threshold and shuffles otherwise.
+    A left anti join. A list of checked size is broadcast, so the large side
+    is filtered where it is read and never shuffled by job, which would send
+    a very large job to one task; a longer list joins by shuffle, where
+    adaptive execution splits skewed partitions.
     """
-    ids = excluded.select(F.col(excluded.columns[0]).cast("bigint").alias("__excluded"))
+    ids = excluded.select(F.col(excluded.columns[0]).cast("bigint").alias("__excluded")).distinct()
+    ids = broadcast_if_small(ids, MAX_BROADCAST_IDS)
     return df.join(ids, df[column] == ids["__excluded"], "left_anti")
 
 

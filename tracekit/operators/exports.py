@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordering import broadcast_if_small
 from ..functions.text import before_first, strict_long, strip_space
 from .runs import run_record
 
@@ -32,10 +33,18 @@ def scan_manifest(listing: DataFrame, column: str = "name") -> DataFrame:
     )
 
 
+# Largest listing of exported ids broadcast to every task (8 bytes per id).
+MAX_BROADCAST_IDS = 4_000_000
+
+
+def _exported_ids(exported: DataFrame) -> DataFrame:
+    return broadcast_if_small(exported.select("job_id"), MAX_BROADCAST_IDS)
+
+
 def pending_jobs(runs: DataFrame, exported: DataFrame) -> DataFrame:
     """Jobs with at least one run whose id is not among ``exported`` ids."""
     jobs = runs.select("job_id").distinct()
-    return jobs.join(exported.select("job_id"), "job_id", "left_anti")
+    return jobs.join(_exported_ids(exported), "job_id", "left_anti")
 
 
 def pending_records(runs: DataFrame, exported: DataFrame) -> DataFrame:
@@ -45,8 +54,7 @@ def pending_records(runs: DataFrame, exported: DataFrame) -> DataFrame:
     beyond the scan. ``run_start`` is the record's first field, so keeping it
     does not change which records are distinct.
     """
-    ids = exported.select("job_id")
-    return job_records(runs).join(ids, "job_id", "left_anti").distinct()
+    return job_records(runs).join(_exported_ids(exported), "job_id", "left_anti").distinct()
 
 
 def distinct_job_records(runs: DataFrame, job: int | None = None) -> DataFrame:
