@@ -107,3 +107,18 @@ def test_cell_scan_pushes_column_filters(spark, sf0001):
 def test_boundary_join_is_keyed_by_bucket(spark, sf0001):
     text = plan_text(tq.match_boundary_samples(spark, sf0001))
     assert "__tier" in text and "__b" in text
+
+
+def test_run_duration_quantiles_ranks(spark, sf001):
+    got = tq.run_duration_quantiles(spark, sf001).collect()
+    lengths = {}
+    for r in tq.extract_runs(spark, sf001).collect():
+        lengths.setdefault(r.end_event_type, []).append(r.run_end - r.run_start)
+    assert {r.end_event_type for r in got} == set(lengths)
+    for row in got:
+        ordered = sorted(lengths[row.end_event_type])
+        n = len(ordered)
+        assert row.n_runs == n
+        for p, q in ((0.5, row.p50_length), (0.9, row.p90_length), (0.99, row.p99_length)):
+            ranks = [i + 1 for i, v in enumerate(ordered) if v == q]
+            assert ranks and min(abs(rank - math.ceil(p * n)) for rank in ranks) <= 0.01 * n + 1

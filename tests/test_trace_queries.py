@@ -37,6 +37,7 @@ CASES = [
     ("runs_without_boundary_usage", sql.RUNS_WITHOUT_BOUNDARY_USAGE_SQL),
     ("excluded_job_impact", sql.EXCLUDED_JOB_IMPACT_SQL),
     ("top_usage_jobs", sql.TOP_USAGE_JOBS_SQL),
+    ("usage_sample_gaps", sql.USAGE_SAMPLE_GAPS_SQL),
 ]
 
 

@@ -259,3 +259,23 @@ def top_usage_jobs(samples: DataFrame, k: int = 10) -> DataFrame:
         F.col("n_tasks").cast("bigint").alias("n_tasks"),
         (F.col("n_lines") / total).cast("double").alias("share"),
     )
+
+
+def usage_sample_gaps(samples: DataFrame) -> DataFrame:
+    """Stretches of a task's time not covered by any of its usage samples.
+
+    Samples of a task are ordered by start then end; a gap opens when a
+    sample starts after the latest end seen so far. Each gap row holds the
+    task, ``gap_start`` (that latest end), ``gap_end`` (the next start) and
+    ``gap_length``. Gaps explain runs whose endpoints no sample covers.
+    """
+    w = Window.partitionBy(*TASK).orderBy("sample_start", "sample_end")
+    covered = F.max("sample_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    ordered = samples.select(*TASK, "sample_start", "sample_end").withColumn("__covered", covered)
+    gaps = ordered.where(F.col("sample_start") > F.col("__covered"))
+    return gaps.select(
+        *TASK,
+        F.col("__covered").alias("gap_start"),
+        F.col("sample_start").alias("gap_end"),
+        (F.col("sample_start") - F.col("__covered")).alias("gap_length"),
+    )

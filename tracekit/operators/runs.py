@@ -86,3 +86,24 @@ def run_end_type_counts(runs: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("zero_length"),
     )
+
+
+def run_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per ending type: runs, and approximate median, 90th and 99th percentile length.
+
+    Lengths are ``run_end - run_start``. The percentiles come from mergeable
+    summaries (``percentile_approx``), each a length present among the runs
+    with rank error at most ``n / accuracy``.
+    """
+    length = F.col("run_end") - F.col("run_start")
+    agg = runs.groupBy("end_event_type").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.percentile_approx(length, [0.5, 0.9, 0.99], accuracy).alias("__q"),
+    )
+    return agg.select(
+        "end_event_type",
+        "n_runs",
+        F.col("__q")[0].alias("p50_length"),
+        F.col("__q")[1].alias("p90_length"),
+        F.col("__q")[2].alias("p99_length"),
+    )

@@ -208,3 +208,13 @@ def approx_distinct_tasks_per_job(spark: SparkSession, folder: str) -> DataFrame
     return sketches.approx_distinct_per_key(
         usage_samples(spark, folder), "job_id", "task_index", estimate="est_tasks"
     )
+
+
+def usage_sample_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncovered stretches between each task's usage samples."""
+    return boundary.usage_sample_gaps(usage_samples(spark, folder))
+
+
+def run_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How long runs last, per ending type, as approximate percentiles."""
+    return runs.run_duration_quantiles(run_intervals(spark, folder))

@@ -381,3 +381,18 @@ SELECT rank, job_id, n_lines, n_tasks, share FROM (
   FROM per_job
 ) WHERE rank <= 10"""
 )
+
+USAGE_SAMPLE_GAPS_SQL = (
+    "WITH"
+    + VALID_USAGE_CTE
+    + """,
+ordered AS (
+  SELECT job_id, task_index, sample_start,
+         max(sample_end) OVER (PARTITION BY job_id, task_index ORDER BY sample_start, sample_end
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered
+  FROM usage
+)
+SELECT job_id, task_index, covered AS gap_start, sample_start AS gap_end,
+       sample_start - covered AS gap_length
+FROM ordered WHERE sample_start > covered"""
+)
