@@ -54,16 +54,29 @@ def split_by_key(
     payload: str,
     order: list,
     mode: str = "overwrite",
+    partitions: int | None = None,
 ) -> None:
     """One output folder ``<key>=<value>`` per key, holding its payload lines in ``order``.
 
     ``mode='overwrite'`` replaces only the outputs of keys being written
     (dynamic partition overwrite), so a rerun gives the same content and other
     keys' outputs are kept; ``mode='append'`` adds to existing outputs.
+    Rows are range-partitioned on the key and ``order`` into ``partitions``
+    ranges (default: the session's shuffle partitions), so a large key spans
+    several tasks whose part files, in name order, keep the order.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
-    rows = df.orderBy(F.col(key), *order).select(F.col(payload).alias("value"), F.col(key))
+    # An explicit range partitioning is kept as planned (adaptive execution
+    # does not merge it), so many keys are written by many tasks at once;
+    # the cost of a per-key output is mostly its folder and file, not bytes.
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(key), *order]
+    rows = (
+        df.repartitionByRange(parts, *sort)
+        .sortWithinPartitions(*sort)
+        .select(F.col(payload).alias("value"), F.col(key))
+    )
     writer = rows.write.mode(mode).partitionBy(key)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
