@@ -196,3 +196,18 @@ def test_quarantine_reasons_in_order(spark):
     )
     got = trace.quarantine_event_lines(lines_frame(spark, text)).orderBy("line_no").collect()
     assert [r.reason for r in got] == ["field_count", "oversized_time", "empty_task_index", "bad_number"]
+
+
+def test_series_text_and_parquet_agree(spark, scratch_dir):
+    from tracekit.sources.series import read_series
+
+    rows = [(1, t, float(t + 1)) for t in range(10)] + [(1, -3, 5.0)]
+    df = spark.createDataFrame(rows, "series_id bigint, tick bigint, value double")
+    df.write.parquet(f"{scratch_dir}/series-parquet")
+    df.select("tick", "value").coalesce(1).write.csv(f"{scratch_dir}/series-text")
+    from_parquet = read_series(spark, f"{scratch_dir}/series-parquet", 9)
+    from_text = read_series(spark, f"{scratch_dir}/series-text", 9, fmt="csv")
+    a = windows.window_stats(from_parquet, ["series_id"], 9, 4, 2).drop("series_id").collect()
+    b = windows.window_stats(from_text, ["series"], 9, 4, 2).drop("series").collect()
+    assert sorted(a) == sorted(b)
+    assert [r.window_start for r in sorted(a)] == [0, 2, 4, 6, 8]

@@ -38,16 +38,26 @@ RUN_KEY = ["job_id", "task_index", "run_start", "run_end"]
 MAX_BROADCAST_IDS = 4_000_000
 
 
+def exclusion_ids(excluded: DataFrame) -> DataFrame:
+    """The ids of a one-column exclusion table, marked for broadcast when few.
+
+    Rows are counted as stored (repeats do no harm in an anti join), which
+    for a Parquet table needs no shuffle. A list of checked size is broadcast,
+    so the large side is filtered where it is read and never shuffled by job,
+    which would send a very large job to one task; a longer list joins by
+    shuffle, where adaptive execution splits skewed partitions.
+    """
+    ids = excluded.select(F.col(excluded.columns[0]).cast("bigint").alias("__excluded"))
+    return broadcast_if_small(ids, MAX_BROADCAST_IDS)
+
+
 def exclude_jobs(df: DataFrame, excluded: DataFrame, column: str = "job_id") -> DataFrame:
-    """Rows whose job is not listed in ``excluded`` (a one-column table of ids).
+    """Rows whose job is not listed in ``excluded`` (a left anti join).
 
-    A left anti join. A list of checked size is broadcast, so the large side
-    is filtered where it is read and never shuffled by job, which would send
-    a very large job to one task; a longer list joins by shuffle, where
-    adaptive execution splits skewed partitions.
+    ``excluded`` is a one-column table of ids, or the result of
+    ``exclusion_ids`` to check its size once for several joins.
     """
-    ids = excluded.select(F.col(excluded.columns[0]).cast("bigint").alias("__excluded")).distinct()
-    ids = broadcast_if_small(ids, MAX_BROADCAST_IDS)
+    ids = excluded if excluded.columns == ["__excluded"] else exclusion_ids(excluded)
     return df.join(ids, df[column] == ids["__excluded"], "left_anti")
 
 
@@ -130,8 +140,9 @@ def run_sort_key():
 
 def boundary_matches(runs: DataFrame, samples: DataFrame, excluded: DataFrame) -> DataFrame:
     """Matches of non-excluded runs and samples, with the exclusion applied to both sides."""
-    r = exclude_jobs(runs.select(*RUN_KEY), excluded)
-    s = exclude_jobs(samples, excluded)
+    ids = exclusion_ids(excluded)
+    r = exclude_jobs(runs.select(*RUN_KEY), ids)
+    s = exclude_jobs(samples, ids)
     return match_boundary_samples(r, s)
 
 
@@ -181,10 +192,11 @@ def boundary_usage_by_endpoint(runs: DataFrame, samples: DataFrame, excluded: Da
 
 def boundary_matches_per_run(runs: DataFrame, samples: DataFrame, excluded: DataFrame) -> DataFrame:
     """Per distinct non-excluded run: occurrences and samples covering start and end."""
-    distinct_runs = exclude_jobs(runs.select(*RUN_KEY), excluded).groupBy(*RUN_KEY).agg(
+    ids = exclusion_ids(excluded)
+    distinct_runs = exclude_jobs(runs.select(*RUN_KEY), ids).groupBy(*RUN_KEY).agg(
         F.count(F.lit(1)).alias("n_runs")
     )
-    s = exclude_jobs(samples.select(*TASK, "sample_start", "sample_end"), excluded)
+    s = exclude_jobs(samples.select(*TASK, "sample_start", "sample_end"), ids)
     m = match_boundary_samples(distinct_runs.select(*RUN_KEY), s)
     counts = m.groupBy(*RUN_KEY).agg(
         F.sum(F.col("start_in").cast("bigint")).alias("n_start"),

@@ -29,12 +29,7 @@ from .trace_queries import (
 
 
 def write_runs_text(spark: SparkSession, folder: str, out_dir: str, ordered: bool) -> None:
-    lined = runs.with_run_line(run_intervals(spark, folder))
-    if ordered:
-        order = [F.col("job_id"), F.col("run_start"), F.col("line")]
-        text_sink.write_ordered_lines(lined, F.col("line"), order, out_dir)
-    else:
-        text_sink.write_lines(lined.select("line"), out_dir)
+    text_sink.write_run_intervals(run_intervals(spark, folder), out_dir, ordered)
 
 
 def events_to_runs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

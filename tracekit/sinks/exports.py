@@ -125,8 +125,10 @@ def export_jobs_in_batches(
         JOB_KEY, (F.floor((F.col("__rank") - 1) / batch_size) + 1).cast("bigint").alias("batch")
     )
     stage_dir = work_dir(spark, "export-batches")
-    records.join(batches, JOB_KEY).write.partitionBy("batch").parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    batched = records.join(batches, JOB_KEY)
+    batched.write.partitionBy("batch").parquet(stage_dir)
+    # Read with the known schema: with nothing pending no file carries one.
+    staged = spark.read.schema(batched.schema).parquet(stage_dir)
     summary = (
         staged.groupBy(JOB_KEY, "batch")
         .agg(F.count(F.lit(1)).alias("n_records"))

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.runs import run_line
 from ..session import path_exists
 from ..sources.lines import read_text_lines
 
@@ -34,6 +35,20 @@ def write_ordered_lines(
     df.orderBy(*order).select(line.alias("value")).write.mode(mode).text(path)
 
 
+def write_run_intervals(runs: DataFrame, path: str, ordered: bool = True) -> None:
+    """Write runs as ``(job,start,end,job,task,...)`` text that the run reader accepts.
+
+    With ``ordered`` the lines follow numeric job id, then start, then text;
+    the default mode refuses an existing target.
+    """
+    lined = runs.withColumn("line", run_line())
+    if ordered:
+        order = [F.col("job_id"), F.col("run_start"), F.col("line")]
+        write_ordered_lines(lined, F.col("line"), order, path)
+    else:
+        write_lines(lined.select("line"), path)
+
+
 def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text output as ``(position, line)``, part files taken in name order."""
     return read_text_lines(spark, path).select("position", "line")

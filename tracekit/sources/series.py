@@ -8,7 +8,7 @@ aggregate, so cells are resolved without sorting whole rows or tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import decimal_or_null
@@ -16,6 +16,32 @@ from ..functions.text import decimal_or_null
 CELL = ["table_name", "row_key", "family", "qualifier"]
 
 
+# The stored layout of a series point; text files hold "tick,value" per line.
+SERIES_SCHEMA = "series_id bigint, tick bigint, value double"
+TEXT_SERIES_SCHEMA = "tick bigint, value double"
+
+
+def read_series(spark: SparkSession, path: str, extent: int, fmt: str = "parquet") -> DataFrame:
+    """Read stored series points up to ``extent`` with a fixed schema.
+
+    ``fmt='parquet'`` reads ``series_id, tick, value``; ``fmt='csv'`` reads
+    headerless ``tick,value`` lines, one series per folder, with the file
+    path as the series name. The tick range reaches the scan as a filter.
+    """
+    if fmt == "parquet":
+        points = spark.read.schema(SERIES_SCHEMA).parquet(path)
+    elif fmt == "csv":
+        points = (
+            spark.read.schema(TEXT_SERIES_SCHEMA)
+            .option("mode", "FAILFAST")
+            .csv(path)
+            .withColumn("series", F.col("_metadata.file_path"))
+        )
+    else:
+        raise ValueError("fmt must be 'parquet' or 'csv'")
+    return scan_series(points, extent)
+
+
 def scan_series(points: DataFrame, extent: int, tick: str = "tick") -> DataFrame:
     """Points with ``0 <= tick < extent``; the range filter reaches the Parquet scan."""
     return points.where((F.col(tick) >= 0) & (F.col(tick) < extent))

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from ..operators.boundary import (
     RUN_KEY,
     exclude_jobs,
+    exclusion_ids,
     format_usage_records,
     match_boundary_samples,
     run_sort_key,
@@ -72,7 +73,7 @@ class BoundaryStream:
         self.spark = spark
         self.store = SnapshotStore(spark, base)
         self.runs = RunStream(spark, base, late_files)
-        self.excluded = excluded
+        self.excluded = exclusion_ids(excluded)
 
     def _samples(self, lines: DataFrame) -> DataFrame:
         usage = exclude_jobs(scan_task_usage(lines), self.excluded)
