@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -36,6 +36,7 @@ def runs_and_samples(draw):
 
 @SETTINGS
 @given(data=runs_and_samples(), width=st.sampled_from([1, 7, 100]))
+@example(data=([(1, 0, -1, 2**63 - 1)], [(1, 0, -1, 2**63 - 1, "s0")]), width=1)
 def test_bucketed_match_equals_plain_join(spark, data, width):
     run_rows, sample_rows = data
     r = spark.createDataFrame(run_rows, "job_id bigint, task_index bigint, run_start bigint, run_end bigint")

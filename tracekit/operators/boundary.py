@@ -102,7 +102,8 @@ def match_boundary_samples(
     )
 
     sb0, sb1 = floor_div("sample_start", bucket_width), floor_div("sample_end", bucket_width)
-    narrow = sb1 - sb0 < max_buckets
+    # A span too large to subtract (it overflows a long) is wide by definition.
+    narrow = F.coalesce(F.try_subtract(sb1, sb0) < max_buckets, F.lit(False))
     sample_slots = F.when(
         narrow,
         F.transform(
