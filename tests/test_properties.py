@@ -116,3 +116,19 @@ def test_text_line_numbers_across_splits(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(r.line_no for r in got) == list(range(1, n + 1))
     assert all(r.line == f"line-{r.line_no - 1:06d}" and r.position == r.line_no for r in got)
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    from tracekit.plans import export_queries, trace_queries
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            report = trace_queries.boundary_usage_report(spark, sf001).collect()
+            split = export_queries.split_by_key(spark, sf001).collect()
+            results.append((sorted(report), sorted(split)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
