@@ -42,9 +42,9 @@ def events_to_runs(spark: SparkSession, folder: str, out_dir: str | None = None)
     quarantine_event_lines(tables.event_lines(spark, folder)).write.parquet(f"{out_dir}/rejected")
     write_runs_text(spark, folder, f"{out_dir}/runs", ordered=True)
     back = read_text_lines(spark, f"{out_dir}/runs").select("position", "line")
-    parsed = parse_run_lines(back)
-    return parsed.join(back, "position").select(
-        "position", *[c for c in parsed.columns if c != "position"], "line"
+    parsed = parse_run_lines(back.withColumn("text", F.col("line")))
+    return parsed.select(
+        "position", *[c for c in parsed.columns if c not in ("position", "text")], F.col("text").alias("line")
     )
 
 
