@@ -132,3 +132,31 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@SETTINGS
+@given(
+    events=st.lists(
+        st.tuples(st.integers(0, 1), st.sampled_from([0, 1, 5, 9, 10, 11, 30, 2**63 - 1]), st.sampled_from("1248")),
+        max_size=30,
+    ),
+    width=st.sampled_from([1, 3, 10, 1000]),
+)
+def test_sliced_sequencing_equals_one_window(spark, events, width):
+    from tracekit.operators.events import sequence_task_events
+
+    rows = [("f", i, t, 7, task, ty) for i, (task, t, ty) in enumerate(events)]
+    df = spark.createDataFrame(
+        rows, "file_name string, line_no bigint, event_time bigint, job_id bigint, task_index bigint, event_type string"
+    )
+    got = {
+        (r.task_index, r.line_no): (r.seq, r.prev_time, r.prev_type)
+        for r in sequence_task_events(df, slice_width=width).collect()
+    }
+    want = {}
+    for task in {t for t, _, _ in events}:
+        mine = sorted((t, i, ty) for i, (tk, t, ty) in enumerate(events) if tk == task)
+        for pos, (t, i, ty) in enumerate(mine):
+            prev = mine[pos - 1] if pos else (None, None, None)
+            want[(task, i)] = (pos + 1, prev[0], prev[2])
+    assert got == want

@@ -1,8 +1,9 @@
 """Task-event cleaning and per-task sequencing.
 
-A task is ``(job_id, task_index)``. Tasks are small and numerous, so every
-per-task step partitions by that pair: one very large job still spreads over
-many tasks and many executors.
+A task is ``(job_id, task_index)``. Per-task steps key on that pair, so one
+very large job still spreads over many tasks and executors; sequencing also
+cuts each task's events into time slices, so a single very large task does
+too.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import field, strict_long
+from ..functions.timeaxis import floor_div
 from ..schemas import MAX_TIME_CHARS, SCHEDULE
 from ..sources.trace import valid_event_fields
 
@@ -74,18 +76,54 @@ def project_task_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     )
 
 
-def sequence_task_events(events: DataFrame) -> DataFrame:
+# Width of the time slices a task's events are sequenced in (one hour).
+SEQUENCE_SLICE_MICROS = 3_600_000_000
+
+
+def sequence_task_events(events: DataFrame, slice_width: int = SEQUENCE_SLICE_MICROS) -> DataFrame:
     """Add ``seq`` (1-based position in the task), ``prev_time`` and ``prev_type``.
 
     Events are ordered by time, then file name and line number; repeated lines
-    are separate events. One shuffle by task; the window streams each task's
-    sorted events and spills when a task is large.
+    are separate events.
+
+    A task's events are not gathered in one place: they are windowed per
+    (task, time slice), so a task with a very large share of the events is
+    spread over many slices and tasks. One row per non-empty slice (its last
+    event and its size) then gives, through a small window over the slices of
+    each task, the predecessor of every slice's first event and the slice's
+    offset in the task. The events are shuffled once, by (task, slice), and
+    the slice summaries are joined back on the same key.
     """
-    w = Window.partitionBy(*TASK).orderBy(*TASK_ORDER)
-    return (
-        events.withColumn("seq", F.row_number().over(w).cast("bigint"))
-        .withColumn("prev_time", F.lag("event_time").over(w))
-        .withColumn("prev_type", F.lag("event_type").over(w))
+    sliced = events.withColumn("__slice", floor_div("event_time", slice_width))
+    in_slice = Window.partitionBy(*TASK, "__slice").orderBy(*TASK_ORDER)
+    local = (
+        sliced.withColumn("__seq", F.row_number().over(in_slice))
+        .withColumn("__prev_time", F.lag("event_time").over(in_slice))
+        .withColumn("__prev_type", F.lag("event_type").over(in_slice))
+    )
+    # From the windowed rows, which are already clustered by (task, slice):
+    # no second shuffle and no second read of the events.
+    summary = local.groupBy(*TASK, "__slice").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.max(F.struct(*TASK_ORDER, "event_type")).alias("__last"),
+    )
+    across = Window.partitionBy(*TASK).orderBy("__slice")
+    carried = summary.select(
+        *TASK,
+        "__slice",
+        F.coalesce(
+            F.sum("__n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__offset"),
+        F.lag("__last.event_time").over(across).alias("__carry_time"),
+        F.lag("__last.event_type").over(across).alias("__carry_type"),
+    )
+    joined = local.join(carried, [*TASK, "__slice"])
+    first = F.col("__seq") == 1
+    return joined.select(
+        *events.columns,
+        (F.col("__offset") + F.col("__seq")).cast("bigint").alias("seq"),
+        F.when(first, F.col("__carry_time")).otherwise(F.col("__prev_time")).alias("prev_time"),
+        F.when(first, F.col("__carry_type")).otherwise(F.col("__prev_type")).alias("prev_type"),
     )
 
 
