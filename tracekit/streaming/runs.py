@@ -26,7 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.events import PROJECTED_EVENT_COLUMNS, TASK, TASK_ORDER, project_task_events
+from ..operators.events import (
+    PROJECTED_EVENT_COLUMNS,
+    TASK,
+    TASK_ORDER,
+    project_task_events,
+    sequence_task_events,
+)
 from ..operators.runs import extract_runs
 from ..schemas import RUN_END_TYPES, RUN_START_TYPES
 from ..sources.lines import LINE_COLUMNS
@@ -81,13 +87,8 @@ def advance(state: DataFrame, new_events: DataFrame, safe_time: int | None) -> t
     ``safe_time=None`` means the input has ended and everything is final.
     """
     pool = state.unionByName(new_events.withColumn("anchor", F.lit(False)))
-    w = Window.partitionBy(*TASK).orderBy(*TASK_ORDER)
     final: Column = F.lit(True) if safe_time is None else F.col("event_time") < F.lit(safe_time)
-    seq = (
-        pool.withColumn("prev_time", F.lag("event_time").over(w))
-        .withColumn("prev_type", F.lag("event_type").over(w))
-        .withColumn("__final", final)
-    )
+    seq = sequence_task_events(pool).withColumn("__final", final)
     runs = extract_runs(seq.where(F.col("__final") & ~F.col("anchor")), RUN_START_TYPES, RUN_END_TYPES)
 
     last = seq.where(F.col("__final")).groupBy(*TASK).agg(
