@@ -97,8 +97,8 @@ def match_boundary_samples(
             F.struct(F.lit(1).alias("tier"), F.lit(0).cast("bigint").alias("b")),
         )
     )
-    r = runs.withColumn("__rb0", rb0).withColumn("__rb1", rb1).withColumn(
-        "__slot", F.explode(run_slots)
+    r = runs.select(
+        "*", rb0.alias("__rb0"), rb1.alias("__rb1"), F.inline(run_slots).alias("__tier", "__b")
     )
 
     sb0, sb1 = floor_div("sample_start", bucket_width), floor_div("sample_end", bucket_width)
@@ -111,20 +111,20 @@ def match_boundary_samples(
         ),
     ).otherwise(F.array(F.struct(F.lit(1).alias("tier"), F.lit(0).cast("bigint").alias("b"))))
     # An inverted period holds no point, so it can never match.
-    s = samples.where(F.col("sample_start") <= F.col("sample_end")).withColumn(
-        "__slot", F.explode(sample_slots)
+    s = samples.where(F.col("sample_start") <= F.col("sample_end")).select(
+        "*", F.inline(sample_slots).alias("__tier", "__b")
     )
-
-    r = r.select("*", F.col("__slot.tier").alias("__tier"), F.col("__slot.b").alias("__b")).drop("__slot")
-    s = s.select("*", F.col("__slot.tier").alias("__tier"), F.col("__slot.b").alias("__b")).drop("__slot")
     start_in, end_in = _contains("run_start"), _contains("run_end")
     by_bucket = (start_in & (F.col("__b") == F.col("__rb0"))) | (
         ~start_in & end_in & (F.col("__b") == F.col("__rb1"))
     )
     keep = F.when(F.col("__tier") == 0, by_bucket).otherwise(start_in | end_in)
     out_cols = [*TASK, *run_cols, *sample_cols]
-    matched = r.join(s, [*TASK, "__tier", "__b"]).where(keep).select(*out_cols)
-    return matched.withColumn("start_in", start_in).withColumn("end_in", end_in)
+    return (
+        r.join(s, [*TASK, "__tier", "__b"])
+        .where(keep)
+        .select(*out_cols, start_in.alias("start_in"), end_in.alias("end_in"))
+    )
 
 
 def format_usage_records(samples: DataFrame) -> DataFrame:

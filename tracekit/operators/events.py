@@ -94,12 +94,13 @@ def sequence_task_events(events: DataFrame, slice_width: int = SEQUENCE_SLICE_MI
     offset in the task. The events are shuffled once, by (task, slice), and
     the slice summaries are joined back on the same key.
     """
-    sliced = events.withColumn("__slice", floor_div("event_time", slice_width))
+    sliced = events.select("*", floor_div("event_time", slice_width).alias("__slice"))
     in_slice = Window.partitionBy(*TASK, "__slice").orderBy(*TASK_ORDER)
-    local = (
-        sliced.withColumn("__seq", F.row_number().over(in_slice))
-        .withColumn("__prev_time", F.lag("event_time").over(in_slice))
-        .withColumn("__prev_type", F.lag("event_type").over(in_slice))
+    local = sliced.select(
+        "*",
+        F.row_number().over(in_slice).alias("__seq"),
+        F.lag("event_time").over(in_slice).alias("__prev_time"),
+        F.lag("event_type").over(in_slice).alias("__prev_type"),
     )
     # From the windowed rows, which are already clustered by (task, slice):
     # no second shuffle and no second read of the events.
