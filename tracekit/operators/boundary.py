@@ -226,11 +226,12 @@ def runs_without_boundary_usage(
 def excluded_job_impact(runs: DataFrame, samples: DataFrame, excluded: DataFrame) -> DataFrame:
     """Per excluded job id: its runs, its usage rows and its distinct sampled tasks."""
     ids = excluded.select(F.col(excluded.columns[0]).cast("bigint").alias("job_id"))
+    listed = broadcast_if_small(ids, MAX_BROADCAST_IDS)
     run_counts = (
-        runs.join(ids, "job_id", "left_semi").groupBy("job_id").agg(F.count(F.lit(1)).alias("n_runs"))
+        runs.join(listed, "job_id", "left_semi").groupBy("job_id").agg(F.count(F.lit(1)).alias("n_runs"))
     )
     per_task = (
-        samples.join(ids, "job_id", "left_semi")
+        samples.join(listed, "job_id", "left_semi")
         .groupBy(*TASK)
         .agg(F.count(F.lit(1)).alias("__n"))
     )

@@ -86,10 +86,15 @@ def bundle_by_job(runs: DataFrame) -> DataFrame:
 
 
 def count_keys(report: DataFrame) -> DataFrame:
-    """Lines, distinct keys and distinct job prefixes of a keyed report."""
-    return report.agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("key").alias("n_keys"),
+    """Lines, distinct keys and distinct job prefixes of a keyed report.
+
+    Lines are counted per key first (a partial aggregate), so the distinct
+    counts then run over one row per key rather than over every line.
+    """
+    per_key = report.groupBy("key").agg(F.count(F.lit(1)).alias("__n"))
+    return per_key.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_keys"),
         F.count_distinct(before_first("key", "-")).alias("n_jobs"),
     )
 

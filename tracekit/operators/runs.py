@@ -77,14 +77,23 @@ def distinct_jobs(runs: DataFrame) -> DataFrame:
 
 
 def run_end_type_counts(runs: DataFrame) -> DataFrame:
-    """Per ending type: runs, distinct tasks, distinct jobs and zero-length runs."""
-    return runs.groupBy("end_event_type").agg(
-        F.count(F.lit(1)).alias("n_runs"),
-        F.count_distinct(*TASK).alias("n_tasks"),
-        F.count_distinct("job_id").alias("n_jobs"),
-        F.sum(F.when(F.col("run_start") == F.col("run_end"), 1).otherwise(0))
-        .cast("bigint")
-        .alias("zero_length"),
+    """Per ending type: runs, distinct tasks, distinct jobs and zero-length runs.
+
+    Counted in stages (per task, per job, per type), each a partial
+    aggregate, so no row is expanded for the two distinct counts.
+    """
+    zero = F.when(F.col("run_start") == F.col("run_end"), 1).otherwise(0)
+    per_task = runs.groupBy("end_event_type", *TASK).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(zero).alias("__zero")
+    )
+    per_job = per_task.groupBy("end_event_type", "job_id").agg(
+        F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__tasks"), F.sum("__zero").alias("__zero")
+    )
+    return per_job.groupBy("end_event_type").agg(
+        F.sum("__n").cast("bigint").alias("n_runs"),
+        F.sum("__tasks").cast("bigint").alias("n_tasks"),
+        F.count(F.lit(1)).alias("n_jobs"),
+        F.sum("__zero").cast("bigint").alias("zero_length"),
     )
 
 

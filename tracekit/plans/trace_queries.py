@@ -58,8 +58,9 @@ def validate_trace_files(spark: SparkSession, folder: str, strict: bool = False)
     reasons = trace.line_reasons(tables.event_lines(spark, folder), "task_events").unionByName(
         trace.line_reasons(tables.usage_lines(spark, folder), "task_usage")
     )
-    summary = reasons.groupBy("log", "reason").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("file_name").alias("n_files")
+    per_file = reasons.groupBy("log", "reason", "file_name").agg(F.count(F.lit(1)).alias("__n"))
+    summary = per_file.groupBy("log", "reason").agg(
+        F.sum("__n").cast("bigint").alias("n_lines"), F.count(F.lit(1)).alias("n_files")
     )
     if strict:
         bad = summary.where(F.col("reason") != "ok").agg(F.sum("n_lines")).collect()[0][0]
