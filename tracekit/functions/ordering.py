@@ -18,14 +18,24 @@ _PID = "__pid"
 _MID = "__mid"
 
 
-def number_rows(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: list, name: str = "position", materialize_input: bool = True
+) -> DataFrame:
     """Add ``name``: 1-based position of each row in ascending ``order``.
 
     Rows equal in every ``order`` column get consecutive numbers in an order
     that is fixed once the sorted data is checkpointed; include enough columns
     in ``order`` to make it total when that matters.
+
+    A global sort runs its input twice: once to sample range bounds and once
+    to shuffle. ``materialize_input`` (on by default) checkpoints the input
+    first, so the work that produces it (a join of large tables, a window
+    over a whole log) is done once; turn it off for an input that is a plain
+    scan.
     """
     checkpoint_dir(df.sparkSession)
+    if materialize_input:
+        df = df.checkpoint(eager=True)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     return _number_sorted(ordered, name)
 
