@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.runs import run_line
-from ..session import path_exists
+from ..session import checkpoint_dir, path_exists
 from ..sources.lines import read_text_lines
 
 
@@ -43,6 +43,10 @@ def write_run_intervals(runs: DataFrame, path: str, ordered: bool = True) -> Non
     """
     lined = runs.withColumn("line", run_line())
     if ordered:
+        # The sort samples its input before shuffling it; checkpointing the
+        # runs first keeps that from deriving them from the events twice.
+        checkpoint_dir(runs.sparkSession)
+        lined = lined.checkpoint(eager=True)
         order = [F.col("job_id"), F.col("run_start"), F.col("line")]
         write_ordered_lines(lined, F.col("line"), order, path)
     else:
