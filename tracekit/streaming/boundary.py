@@ -9,11 +9,19 @@ where the later of the two appears:
   so far and the samples of this batch;
 - runs emitted in earlier batches are matched with this batch's samples.
 
-Runs are kept (only their key and endpoints) because a sample can arrive
-arbitrarily late. A sample is kept only while it can still match a run not
-yet emitted: a future run ends at or after the safe time, and starts either
-there too or at its task's pending schedule (the anchor), so a sample ending
-before the safe time that holds no anchor time of its task is dropped.
+A sample is kept only while it can still match a run not yet emitted: a
+future run ends at or after the safe time, and starts either there too or at
+its task's pending schedule (the anchor), so a sample ending before the safe
+time that holds no anchor time of its task is dropped.
+
+Emitted runs (key and endpoints) stay live only while a later sample could
+still hold one of their endpoints. Usage lines arrive at most ``late_files``
+files late, so every later sample starts after the largest sample start of
+the usage files more than ``late_files`` back, less one sample period (the
+period covers files cut by sample end rather than start). Runs ending before
+that bound retire from the live set; a later sample longer than
+``max_sample_period`` is matched against every run emitted so far instead,
+so the result stays exact either way.
 """
 
 from __future__ import annotations
@@ -30,9 +38,11 @@ from ..operators.boundary import (
     match_boundary_samples,
     run_sort_key,
 )
+from ..functions.text import strict_long, with_split_fields
+from ..schemas import SAMPLE_PERIOD_MICROS
 from ..sources.lines import LINE_COLUMNS
 from ..sources.trace import quarantine_usage_lines, scan_task_usage
-from .runs import RUN_SCHEMA, RunStream
+from .runs import FILE_SCHEMA, RUN_SCHEMA, RunStream, safe_time_after
 from .snapshots import SnapshotStore
 
 TASK_EVENTS, TASK_USAGE = "task_events", "task_usage"
@@ -47,6 +57,9 @@ SAMPLE_STATE_SCHEMA = T.StructType(
         T.StructField("payload", T.StringType()),
     ]
 )
+LIVE_RUN_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("job_id", "task_index", "run_start", "run_end")]
+)
 RECORD_SCHEMA = T.StructType(
     [
         T.StructField("sort_key", T.StringType()),
@@ -69,11 +82,34 @@ class BoundaryStream:
     besides the run state of ``RunStream`` and the held ``samples``.
     """
 
-    def __init__(self, spark: SparkSession, base: str, excluded: DataFrame, late_files: int = 3):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        excluded: DataFrame,
+        late_files: int = 3,
+        max_sample_period: int = SAMPLE_PERIOD_MICROS,
+    ):
         self.spark = spark
         self.store = SnapshotStore(spark, base)
         self.runs = RunStream(spark, base, late_files)
         self.excluded = exclusion_ids(excluded)
+        self.late_files = late_files
+        self.max_sample_period = max_sample_period
+
+    def _retire_before(self, usage: DataFrame, batch_id: int) -> int | None:
+        """Record usage-file progress; the time before which no later sample starts."""
+        seen = self.store.read("usage_files", batch_id - 1, FILE_SCHEMA)
+        fields = with_split_fields(usage, "line", "__f")
+        new_files = fields.where(F.size("__f") == 20).groupBy("file_name").agg(
+            F.max(strict_long(F.col("__f")[0])).alias("max_time")
+        )
+        merged = seen.unionByName(new_files).groupBy("file_name").agg(F.max("max_time").alias("max_time"))
+        self.store.write(merged, "usage_files", batch_id)
+        bound = safe_time_after(self.store.read("usage_files", batch_id, FILE_SCHEMA), self.late_files)
+        if bound is None:
+            return None
+        return max(bound - self.max_sample_period, -(2**63))
 
     def _samples(self, lines: DataFrame) -> DataFrame:
         usage = exclude_jobs(scan_task_usage(lines), self.excluded)
@@ -87,15 +123,27 @@ class BoundaryStream:
         new_runs, run_state, safe = self.runs.step(events, batch_id)
         new_runs = new_runs.persist()
         new_keys = exclude_jobs(new_runs.select(*RUN_KEY), self.excluded)
-        old_keys = exclude_jobs(
-            self.store.read_before("runs", batch_id, RUN_SCHEMA).select(*RUN_KEY), self.excluded
-        )
+        live = self.store.read("live_runs", batch_id - 1, LIVE_RUN_SCHEMA)
         held = self.store.read("samples", batch_id - 1, SAMPLE_STATE_SCHEMA)
-        arrived = self._samples(usage)
+        arrived = self._samples(usage).persist()
+        span = F.col("sample_end") - F.col("sample_start")
+        long_ones = arrived.where(span > self.max_sample_period)
 
         fresh = match_boundary_samples(new_keys, held.unionByName(arrived))
-        late = match_boundary_samples(old_keys, arrived)
-        self.store.write(_records(fresh.unionByName(late)), "records", batch_id, fmt="text")
+        late = match_boundary_samples(live, arrived.where(span <= self.max_sample_period))
+        matched = fresh.unionByName(late)
+        if long_ones.limit(1).count():
+            archive = exclude_jobs(
+                self.store.read_before("runs", batch_id, RUN_SCHEMA).select(*RUN_KEY), self.excluded
+            )
+            matched = matched.unionByName(match_boundary_samples(archive, long_ones))
+        self.store.write(_records(matched), "records", batch_id, fmt="text")
+
+        retire = self._retire_before(usage, batch_id)
+        still_live = live.unionByName(new_keys)
+        if retire is not None:
+            still_live = still_live.where(F.col("run_end") >= F.lit(retire))
+        self.store.write(still_live, "live_runs", batch_id)
         self.store.write(quarantine_usage_lines(usage), "rejected_usage", batch_id)
 
         anchors = run_state.where(F.col("anchor")).select(
@@ -112,6 +160,7 @@ class BoundaryStream:
         self.store.write(keep_late.unionByName(on_anchor), "samples", batch_id)
         self.store.write(run_state, "events", batch_id)
         self.store.write(new_runs, "runs", batch_id)
+        arrived.unpersist()
         new_runs.unpersist()
         lines.unpersist()
 
