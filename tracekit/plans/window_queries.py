@@ -129,5 +129,8 @@ def cell_average_default(spark: SparkSession, folder: str) -> DataFrame:
         F.min("tick").alias("first_tick"),
         F.max("tick").alias("last_tick"),
         F.count(F.lit(1)).alias("n"),
-        F.avg("value").alias("avg_value"),
+        F.when(
+            F.count("value") > 0,
+            F.sum(F.col("value").cast(windows.SUM_TYPE)).cast("double") / F.count("value"),
+        ).alias("avg_value"),
     )

@@ -7,6 +7,9 @@ compute the same result by slicing instead.
 
 EXTENT, SIZE, STEP = 500_000, 100_000, 50_000
 
+# Mean as an exact decimal sum, converted to double once, over non-null values.
+_MEAN = "CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) / count(value)"
+
 # Number with the text's surrounding white space removed, or null.
 _CELL_NUMBER = (
     "CASE WHEN regexp_full_match(regexp_replace(v.value, '^\\s+|\\s+$', '', 'g'), "
@@ -31,7 +34,7 @@ cell_series AS (
 
 def _windowed(source: str, keys: str, size: int, step: int, with_avg: bool = True) -> str:
     n_windows = -(-EXTENT // step)
-    avg = ", avg(value) AS avg_value" if with_avg else ""
+    avg = f", {_MEAN} AS avg_value" if with_avg else ""
     return f"""
 SELECT {keys}, k * {step} AS window_start, k * {step} + {size} AS window_end,
        count(*) AS n{avg}
@@ -91,6 +94,8 @@ CELL_AVERAGE_DEFAULT_SQL = (
     + _cell_column_cte("random", "data", bounded=False)
     + """
 SELECT table_name, min(tick) AS first_tick, max(tick) AS last_tick, count(*) AS n,
-       avg(value) AS avg_value
+       """
+    + _MEAN
+    + """ AS avg_value
 FROM cell_series WHERE tick >= 0 GROUP BY table_name"""
 )
