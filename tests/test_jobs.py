@@ -81,3 +81,16 @@ def test_events_to_runs_sets_rejected_lines_aside(spark, sf0001):
     assert sorted(rejected.collect()) == sorted(bad.collect())
     positions = sorted(r.position for r in runs.collect())
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_boundary_export_refuses_existing_target_and_sets_lines_aside(spark, sf0001):
+    out = work_dir(spark, "export-target")
+    back = eq.boundary_usage_export(spark, sf0001, out)
+    assert back.count() == tq.boundary_usage_report(spark, sf0001).count()
+    rejected = spark.read.parquet(f"{out}-rejected")
+    assert rejected.count() == (
+        tq.quarantine_event_lines(spark, sf0001).count() + tq.quarantine_usage_lines(spark, sf0001).count()
+    )
+    with pytest.raises(FileExistsError):
+        eq.boundary_usage_export(spark, sf0001, out)
+    assert spark.read.text(out).count() == back.count()

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from ..functions.text import before_first, between_first_and_second
 from ..operators import boundary, exports, runs
-from ..session import work_dir
+from ..session import path_exists, work_dir
 from ..sinks import exports as export_sink
 from ..sinks import text as text_sink
 from ..sources.keyed import scan_keyed_lines as parse_keyed_lines
 from ..sources.lines import read_text_lines
-from ..sources.trace import quarantine_event_lines, scan_run_intervals as parse_run_lines
+from ..sources.trace import (
+    quarantine_event_lines,
+    quarantine_usage_lines,
+)
+from ..sources.trace import scan_run_intervals as parse_run_lines
 from . import tables
 from .trace_queries import (
     boundary_usage_report,
@@ -63,9 +67,26 @@ def scan_run_intervals(spark: SparkSession, folder: str) -> DataFrame:
 # --- keyed text --------------------------------------------------------------
 
 
+def rejected_trace_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusable lines of both logs, tagged with their log and first failing check."""
+    events_bad = quarantine_event_lines(tables.event_lines(spark, folder))
+    usage_bad = quarantine_usage_lines(tables.usage_lines(spark, folder))
+    return events_bad.withColumn("log", F.lit("task_events")).unionByName(
+        usage_bad.withColumn("log", F.lit("task_usage"))
+    )
+
+
 def boundary_usage_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the flagship report as ``key|payload`` text in report order; read it back."""
+    """Write the flagship report as ``key|payload`` text in report order; read it back.
+
+    The lines the report could not use are written beside it, in
+    ``<out_dir>-rejected``. An existing target fails the job before anything
+    is written.
+    """
     out_dir = out_dir or work_dir(spark, "boundary-usage")
+    if path_exists(spark, out_dir):
+        raise FileExistsError(f"{out_dir} already exists")
+    rejected_trace_lines(spark, folder).write.mode("errorifexists").parquet(f"{out_dir}-rejected")
     report = boundary_usage_report(spark, folder)
     text_sink.write_keyed_lines(report, out_dir, [F.col("position")])
     return text_sink.read_ordered_lines(spark, out_dir)
