@@ -29,6 +29,7 @@ CASES = [
     (eq.export_pending_jobs, esql.EXPORT_PENDING_JOBS_SQL),
     (eq.refresh_export_listing, esql.REFRESH_EXPORT_LISTING_SQL),
     (eq.export_jobs_in_batches, esql.EXPORT_JOBS_IN_BATCHES_SQL),
+    (eq.export_listing_audit, esql.EXPORT_LISTING_AUDIT_SQL),
     (wq.scan_series, wsql.SCAN_SERIES_SQL),
     (wq.tumbling_average, wsql.TUMBLING_AVERAGE_SQL),
     (wq.sliding_average, wsql.SLIDING_AVERAGE_SQL),

@@ -105,3 +105,32 @@ def export_sizes(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         F.sum(F.octet_length("record") + 1).cast("bigint").alias("n_bytes"),
     )
+
+
+def audit_listing(listing: DataFrame, runs: DataFrame, column: str = "name") -> DataFrame:
+    """Listing names that need attention before the next export.
+
+    One row per distinct listed name (as stored) with the first issue found:
+    ``invalid_name`` when the trimmed name is not ``job_<digits>`` fitting 64
+    bits, ``repeated`` when its trimmed form is listed more than once, and
+    ``no_runs`` when it names a job without runs. ``n`` is how often the
+    trimmed form is listed. Names without an issue are left out.
+    """
+    trimmed = strip_space(column)
+    named = listing.select(
+        F.col(column).alias("name"),
+        trimmed.alias("__trimmed"),
+        F.when(trimmed.rlike(LISTING_NAME), strict_long(F.substr(trimmed, F.lit(5)))).alias("job_id"),
+    )
+    counts = named.groupBy("name", "__trimmed", "job_id").agg(F.count(F.lit(1)).alias("__rows"))
+    per_trimmed = counts.groupBy("__trimmed").agg(F.sum("__rows").alias("n"))
+    with_runs = runs.select("job_id").distinct().withColumn("__has_runs", F.lit(True))
+    joined = counts.join(per_trimmed, "__trimmed").join(with_runs, "job_id", "left")
+    issue = (
+        F.when(F.col("job_id").isNull(), F.lit("invalid_name"))
+        .when(F.col("n") > 1, F.lit("repeated"))
+        .when(F.col("__has_runs").isNull(), F.lit("no_runs"))
+    )
+    return joined.select(
+        "name", "job_id", F.col("n").cast("bigint").alias("n"), issue.alias("issue")
+    ).where(F.col("issue").isNotNull())

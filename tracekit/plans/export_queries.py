@@ -222,3 +222,8 @@ __all__ = [
     "write_keyed_lines",
     "write_run_intervals",
 ]
+
+
+def export_listing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing names that are malformed, repeated, or name jobs without runs."""
+    return exports.audit_listing(listing(spark, folder), run_intervals(spark, folder))

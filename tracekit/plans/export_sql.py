@@ -167,3 +167,28 @@ SELECT job_id, CAST(ceil(row_number() OVER (ORDER BY job_id) / 1000.0) AS BIGINT
        n_records
 FROM sizes"""
 )
+
+EXPORT_LISTING_AUDIT_SQL = (
+    "WITH"
+    + RUNS_CTE
+    + """,
+named AS (
+  SELECT name, regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS trimmed FROM export_listing
+),
+parsed AS (
+  SELECT name, trimmed,
+         CASE WHEN regexp_full_match(trimmed, 'job_[0-9]+')
+              THEN TRY_CAST(substr(trimmed, 5) AS BIGINT) END AS job_id
+  FROM named
+),
+per_trimmed AS (SELECT trimmed, count(*) AS n FROM parsed GROUP BY trimmed),
+names AS (SELECT DISTINCT name, trimmed, job_id FROM parsed),
+audited AS (
+  SELECT s.name, s.job_id, t.n,
+         CASE WHEN s.job_id IS NULL THEN 'invalid_name'
+              WHEN t.n > 1 THEN 'repeated'
+              WHEN s.job_id NOT IN (SELECT job_id FROM runs) THEN 'no_runs' END AS issue
+  FROM names AS s JOIN per_trimmed AS t USING (trimmed)
+)
+SELECT name, job_id, n, issue FROM audited WHERE issue IS NOT NULL"""
+)
