@@ -38,6 +38,7 @@ CASES = [
     ("excluded_job_impact", sql.EXCLUDED_JOB_IMPACT_SQL),
     ("top_usage_jobs", sql.TOP_USAGE_JOBS_SQL),
     ("usage_sample_gaps", sql.USAGE_SAMPLE_GAPS_SQL),
+    ("machine_run_load", sql.MACHINE_RUN_LOAD_SQL),
 ]
 
 

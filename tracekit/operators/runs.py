@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ordering import number_rows
 from ..functions.text import join_fields
+from ..functions.timeaxis import int_div
 from ..schemas import RUN_END_TYPES, RUN_FIELDS, RUN_START_TYPES
 from .events import TASK, sequence_task_events
 
@@ -116,3 +117,32 @@ def run_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("__q")[1].alias("p90_length"),
         F.col("__q")[2].alias("p99_length"),
     )
+
+
+def machine_run_load(runs: DataFrame, extent: int, size: int) -> DataFrame:
+    """Runs open on each machine per tumbling window ``[k * size, (k + 1) * size)``.
+
+    A run ``[run_start, run_end]`` is open in every window it overlaps, within
+    ``[0, extent)``. Runs are first counted per (machine, first window, last
+    window), a partial aggregate, and only those counts are spread to their
+    windows, so a long run costs one row per window it spans at most once per
+    distinct range, not once per run.
+    """
+    last_window = (extent - 1) // size
+    first = F.when(F.col("run_start") < 0, F.lit(0)).otherwise(int_div("run_start", size))
+    last = F.least(int_div(F.greatest(F.col("run_end"), F.lit(0)), size), F.lit(last_window))
+    ranged = runs.where((F.col("run_end") >= 0) & (F.col("run_start") < extent)).select(
+        "machine_id", first.alias("__first"), last.alias("__last")
+    )
+    counted = ranged.groupBy("machine_id", "__first", "__last").agg(F.count(F.lit(1)).alias("__n"))
+    spread = counted.select(
+        "machine_id", "__n", F.explode(F.sequence("__first", "__last")).alias("__k")
+    )
+    per_window = spread.groupBy("machine_id", "__k").agg(F.sum("__n").alias("n_runs"))
+    start = F.col("__k") * F.lit(size).cast("bigint")
+    return per_window.select(
+        "machine_id",
+        start.alias("window_start"),
+        (start + F.lit(size).cast("bigint")).alias("window_end"),
+        F.col("n_runs").cast("bigint").alias("n_runs"),
+    )

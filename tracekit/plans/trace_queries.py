@@ -219,3 +219,13 @@ def usage_sample_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def run_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How long runs last, per ending type, as approximate percentiles."""
     return runs.run_duration_quantiles(run_intervals(spark, folder))
+
+
+# The trace covers 29 days from 600 s; machine load is counted per hour.
+TRACE_EXTENT_MICROS = 600_000_000 + 29 * 86_400_000_000
+LOAD_WINDOW_MICROS = 3_600_000_000
+
+
+def machine_run_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs open on each machine per hour of the trace."""
+    return runs.machine_run_load(run_intervals(spark, folder), TRACE_EXTENT_MICROS, LOAD_WINDOW_MICROS)

@@ -396,3 +396,15 @@ SELECT job_id, task_index, covered AS gap_start, sample_start AS gap_end,
        sample_start - covered AS gap_length
 FROM ordered WHERE sample_start > covered"""
 )
+
+MACHINE_RUN_LOAD_SQL = (
+    "WITH"
+    + RUNS_CTE
+    + """
+SELECT machine_id, k * 3600000000 AS window_start, (k + 1) * 3600000000 AS window_end,
+       count(*) AS n_runs
+FROM runs JOIN range(0, (600000000 + 29 * 86400000000 - 1) // 3600000000 + 1) AS g(k)
+  ON run_start < (k + 1) * 3600000000 AND run_end >= k * 3600000000
+WHERE run_end >= 0 AND run_start < 600000000 + 29 * 86400000000
+GROUP BY machine_id, k"""
+)
