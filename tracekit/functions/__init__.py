@@ -1,7 +1,9 @@
 """Column expressions and ordering helpers shared by the jobs."""
 
-from .ordering import number_rows, number_sorted_partitions, number_within
+from .ordering import broadcast_if_small, number_rows, number_sorted_partitions, number_within
 from .text import (
+    DECIMAL_INTEGER,
+    DECIMAL_NUMBER,
     before_first,
     between_first_and_second,
     decimal_or_null,
@@ -11,15 +13,20 @@ from .text import (
     split_fields,
     strict_long,
     strip_space,
+    with_split_fields,
 )
-from .timeaxis import floor_div, window_range
+from .timeaxis import floor_div, int_div, window_range
 
 __all__ = [
+    "DECIMAL_INTEGER",
+    "DECIMAL_NUMBER",
     "before_first",
     "between_first_and_second",
+    "broadcast_if_small",
     "decimal_or_null",
     "field",
     "floor_div",
+    "int_div",
     "is_long",
     "join_fields",
     "number_rows",
@@ -29,4 +36,5 @@ __all__ = [
     "strict_long",
     "strip_space",
     "window_range",
+    "with_split_fields",
 ]
