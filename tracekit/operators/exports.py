@@ -65,24 +65,38 @@ def distinct_job_records(runs: DataFrame, job: int | None = None) -> DataFrame:
     return recs.groupBy("job_id", "record").agg(F.count(F.lit(1)).alias("n"))
 
 
-def bundle_by_job(runs: DataFrame) -> DataFrame:
+def bundle_by_job(runs: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per job: its records ordered by start then text, joined by newlines.
 
-    The ordered list is built with ``collect_list`` (partially aggregated on
-    the map side) and sorted once per job. A bundle is one value by
+    The records are ordered by a range-partitioned sort (external, spills),
+    so a very large job is sorted across many tasks. Each task joins its
+    share of a job into one ordered chunk; the chunks of a job, a handful,
+    are then joined in partition order. A bundle is one value by
     definition, so a job's bundle must fit in one row; use the per-job export
     for jobs too large for that.
     """
-    grouped = job_records(runs).groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
+    spark = runs.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("job_id"), F.col("run_start"), F.col("record")]
+    ordered = job_records(runs).repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    chunks = ordered.groupBy("job_id", F.spark_partition_id().alias("__part")).agg(
+        F.count(F.lit(1)).alias("__n"),
         F.sort_array(F.collect_list(F.struct("run_start", "record"))).alias("__recs"),
     )
-    bundle = F.array_join(F.transform("__recs", lambda r: r["record"]), "\n")
-    return grouped.select(
+    chunks = chunks.select(
         "job_id",
-        F.col("n_records").cast("bigint").alias("n_records"),
-        bundle.alias("bundle"),
-    ).withColumn("line", F.concat(F.col("job_id").cast("string"), F.lit("|"), F.col("bundle")))
+        "__part",
+        "__n",
+        F.array_join(F.transform("__recs", lambda r: r["record"]), "\n").alias("__text"),
+    )
+    grouped = chunks.groupBy("job_id").agg(
+        F.sum("__n").cast("bigint").alias("n_records"),
+        F.sort_array(F.collect_list(F.struct("__part", "__text"))).alias("__chunks"),
+    )
+    bundle = F.array_join(F.transform("__chunks", lambda c: c["__text"]), "\n")
+    return grouped.select("job_id", "n_records", bundle.alias("bundle")).withColumn(
+        "line", F.concat(F.col("job_id").cast("string"), F.lit("|"), F.col("bundle"))
+    )
 
 
 def count_keys(report: DataFrame) -> DataFrame:
