@@ -11,48 +11,88 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tracekit.llm import flat
 from tracekit.llm.rows import map_texts, stage
 
 END = 0
 LOT = 200_000
-REMEMBERED = 400_000
+REMEMBERED = 2_000_000
+# The tokenizer treats these as white space; other white space stays inside the strings it gets.
+BREAKS = flat.between_words(0x20, 0x0A)
+LETTERS = flat.between_words(*range(0x61, 0x7B))
+PUNCTUATION = flat.between_words(*(set(range(0x21, 0x7F)) - set(range(0x30, 0x3A)) - set(range(0x41, 0x5B)) - set(range(0x61, 0x7B)) - {0x27}))
 
 
 class Encoder:
-    """Token ids of whole texts; strings between spaces are encoded once and remembered."""
+    """Token ids of whole texts; each different string between spaces is encoded once and remembered.
+
+    The tokenizer drops white space and starts anew after a space, and where an ASCII letter is
+    followed by ASCII punctuation other than an apostrophe. It ignores case, which is used here for
+    pure ASCII strings alone: composed letters may exist in one case only.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the text, then the id that ends a document. White space never joins or enters a token."""
-        if len(self.known) > REMEMBERED:
+        self.known, self.begin = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode new strings, given in the order of their hashes."""
+        place = np.searchsorted(self.known, hashes)
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.begin = np.insert(self.begin, place, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
+        self.known = np.insert(self.known, place, hashes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, size.sum())])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each closed by the end token, and where every text begins."""
+        data, at = flat.flat(texts)
+        low = flat.LOWER[data]
+        solid = ~BREAKS[data]
+        turn = np.zeros(len(data) + 1, bool)
+        turn[1:-1] = LETTERS[low[:-1]] & PUNCTUATION[low[1:]]
+        turn[at] = True
+        starts, ends, _ = flat.runs(solid, np.flatnonzero(turn) if turn[0] else np.append(0, np.flatnonzero(turn)))
+        first = np.searchsorted(starts, at)
+        wide = np.concatenate([[0], np.cumsum(data >= 0x80)])
+        plain = wide[ends] == wide[starts]
+        hashes = np.where(
+            plain,
+            flat.span_hashes(flat.prefix_sums(low), starts, ends),
+            flat.span_hashes(flat.prefix_sums(data), starts, ends),
+        )
+        different, example, which = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.known) + len(different) > REMEMBERED:
             self.forget()
-        parts = text.replace("\n", " ").split(" ")
-        known = self.known
-        if new := [p for p in dict.fromkeys(parts) if p not in known]:
-            fresh = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in fresh for i in ids), np.uint32)])
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(ids) for ids in fresh])])
-        which = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
-        size = self.at[which + 1] - self.at[which]
-        ids = self.ids[np.repeat(self.at[which] - np.cumsum(size) + size, size) + np.arange(size.sum())]
-        return np.append(ids, np.uint32(END))
+        place = np.minimum(np.searchsorted(self.known, different), max(0, len(self.known) - 1))
+        new = np.flatnonzero(self.known[place] != different) if len(self.known) else np.arange(len(different))
+        if len(new):
+            raw = data.tobytes()
+            self.learn(different[new], [raw[starts[k] : ends[k]] for k in example[new]])
+        place = np.searchsorted(self.known, different)[which]
+        size = self.size[place]
+        # The end token of a text is one more string, behind its last one.
+        before = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(self.begin[place] - before[:-1], size) + np.arange(before[-1])]
+        closed = before[first] + np.arange(len(at))
+        return np.insert(ids, before[first[1:]], np.uint32(END)), closed
 
 
 _encoders: dict[str, Encoder] = {}
@@ -63,11 +103,17 @@ def cut_pieces(texts: pa.Array, definition: str, capacity: int) -> dict:
     if definition not in _encoders:
         _encoders[definition] = Encoder(definition)
     encoder = _encoders[definition]
+    ids, at = encoder.encode(texts)
+    ids = ids.astype("<u4")
+    parts = [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+    for special in encoder.special:  # written out in a text, these are tokens across the cuts made above
+        for k in np.flatnonzero(pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)):
+            whole = encoder.tokenizer.encode(texts[int(k)].as_py(), add_special_tokens=False).ids
+            parts[k] = np.array([*whole, END], "<u4")
     pieces = []
-    for text in texts.to_pylist():
-        ids = encoder.encode(text or "").astype("<u4")
-        cuts = range(0, len(ids), capacity)
-        pieces.append([(k, a, len(ids[a : a + capacity]), zlib.crc32(ids[a : a + capacity])) for k, a in enumerate(cuts)])
+    for own in parts:
+        cuts = range(0, len(own), capacity)
+        pieces.append([(k, a, len(own[a : a + capacity]), zlib.crc32(own[a : a + capacity])) for k, a in enumerate(cuts)])
     return {"pieces": pieces}
 
 
