@@ -256,13 +256,16 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, length: int) -> Da
     return spans.union(across.join(again, "window").select("row", "first", "last"))
 
 
-def without_repeats(spark: SparkSession, documents: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(
+    spark: SparkSession, documents: DataFrame, length: int = 400, characters: bool = False
+) -> DataFrame:
     """Every document without the bytes of strings of ``length`` bytes that also start elsewhere.
 
     Texts are read as UTF-8 and matches never cross documents. All copies go, the first
     one too. Returns the columns of ``documents`` with three more: ``kept`` (binary, what is left),
     ``n_removed`` and ``n_spans`` (removed stretches); columns of these names are replaced. A
-    null text counts as empty; repeated rows are copies of each other.
+    null text counts as empty; repeated rows are copies of each other. With ``characters``, a
+    character goes only if all of its bytes do, so that what is left is text.
     """
     spans = repeated_spans(spark, documents, length)
     spans = spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeat_spans"))
@@ -278,6 +281,9 @@ def without_repeats(spark: SparkSession, documents: DataFrame, length: int = 400
             np.add.at(depth, at[text] + spans.flatten().field("first").to_numpy(), 1)
             np.add.at(depth, at[text] + spans.flatten().field("last").to_numpy() + length, -1)
         gone = np.cumsum(depth[:-1]) > 0
+        if characters and len(data):
+            letter = np.cumsum((data & 0xC0) != 0x80)
+            gone = np.bincount(letter, ~gone)[letter] == 0
         sums = np.concatenate([[0], np.cumsum(gone)])[at]
         left, left_at = data[~gone].tobytes(), at - sums
         kept = [left[a:b] for a, b in zip(left_at[:-1], left_at[1:], strict=True)]

@@ -69,3 +69,14 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(columns, out.names)
 
     return df.mapInArrow(run, out)
+
+
+def keep_where(df: DataFrame, test: Callable[[pa.RecordBatch], Any], text: str = "text") -> DataFrame:
+    """The rows for which ``test`` is true, told slice by slice; all columns stay as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                yield part.filter(pa.array(test(part), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
