@@ -206,7 +206,12 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer: str, capacity: in
     )
 
 
+def tokenizer_path() -> str:
+    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 2048 tokens, one row per piece."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack(spark, documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(spark, documents, tokenizer_path())

@@ -27,6 +27,8 @@ SIZE = 8
 REPEATED = 0
 # Buckets that fewer documents of the sample use pull neither way.
 LEAST_DOCUMENTS = 5
+# The score from which a document counts as good.
+GOOD = 0.3
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -136,6 +138,11 @@ def labelled(spark: SparkSession, folder: str, documents: DataFrame, label: str)
     return documents.select("doc_id", "text").join(marks, "doc_id")
 
 
+def quality_model(spark: SparkSession, folder: str, documents: DataFrame) -> SubwordModel:
+    """Train on the quality labels of ``documents``, leaving out a fifth of them for measuring."""
+    return fit(labelled(spark, folder, documents, "quality").where(fold(5) != 0))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, from labels outside the held-out fifth.
 
@@ -144,10 +151,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     share of good documents; an empty table gives no rows.
     """
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    model = fit(labelled(spark, folder, documents, "quality").where(fold(5) != 0))
+    model = quality_model(spark, folder, documents)
     return score(documents, model, ["doc_id"]).select(
         "doc_id",
         (fold(5) == 0).alias("held_out"),
         "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        (F.col("score") >= GOOD).cast("int").alias("predicted"),
     )

@@ -23,8 +23,8 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def row_key() -> Column:
-    """Identity of a document that holds even where ids repeat or are null."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """Identity of a document that holds even where ids repeat or are null; null ids come last in order."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def fold(modulus: int) -> Column:

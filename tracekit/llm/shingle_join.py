@@ -231,7 +231,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, words: int = 5, p
     ``documents`` (columns ``doc_id`` and ``text``; others are ignored) ``row`` (its id and
     text hash), ``n_shingles`` and ``component`` (the ``row`` with the smallest id that
     links reach). Rows without words link with nothing; repeated rows share a component;
-    null ids count as smallest.
+    null ids come after all others.
     """
     documents = documents.select("doc_id", "text")
     groups = groups_needed(percent)
