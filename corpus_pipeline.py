@@ -20,6 +20,15 @@ from tracekit.llm.rows import keep_where, row_key, stage
 REPEATED_BYTES = 250
 
 
+def boxed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all columns but the text in ``document``, where no added name can clash."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+
+
+def unboxed(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select("text", "document.*").select(columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier does not reject: score 0.3 or more. Empty texts are scored too."""
     model = quality.quality_model(spark, folder, docs)
@@ -32,29 +41,30 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Of rows that repeat a document, one stays. Documents without words have no duplicates.
     """
     found = shingle_join.near_duplicates(spark, docs, words=5, percent=80)
-    first = found.where("row = component").groupBy("row").agg(F.max("n_shingles").alias("duplicate_size"))
-    marked = docs.withColumn("duplicate_row", row_key())
-    marked = marked.join(first, marked["duplicate_row"] == first["row"]).drop("row")
-    kept = marked.where("duplicate_size > 0").dropDuplicates(["duplicate_row"])
-    return kept.union(marked.where("duplicate_size = 0")).select(docs.columns)
+    first = found.where("row = component").groupBy("row").agg(F.max("n_shingles").alias("size"))
+    marked = boxed(docs).withColumn("row", row_key()).join(first, "row")
+    # Rows without words are told apart by a number, as none of them repeats another.
+    alone = F.when(F.col("size") == 0, F.monotonically_increasing_id())
+    return unboxed(marked.withColumn("alone", alone).dropDuplicates(["row", "alone"]), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts without the passages that stand elsewhere too; documents of which nothing is left go."""
-    cut = repeats.without_repeats(spark, docs, REPEATED_BYTES, characters=True)
+    cut = repeats.without_repeats(spark, boxed(docs), REPEATED_BYTES, characters=True)
     text = F.when(F.col("n_removed") > 0, F.decode("kept", "UTF-8")).otherwise(F.col("text"))
     cut = cut.where("n_removed = 0 or octet_length(kept) > 0").withColumn("text", text)
     if "n_chars" in docs.columns:
-        size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        cut = cut.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+        size = size.cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("document", F.col("document").withField("n_chars", size))
+    return unboxed(cut, docs.columns)
 
 
 def keep_untested(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that share no ten words in a row with a test item."""
     tests = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontaminate.find_test_passages(docs, tests)
-    return found.where("n_hit = 0").select(docs.columns)
+    found = decontaminate.find_test_passages(boxed(docs), tests)
+    return unboxed(found.where("n_hit = 0"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

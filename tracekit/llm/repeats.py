@@ -268,9 +268,9 @@ def without_repeats(
     character goes only if all of its bytes do, so that what is left is text.
     """
     spans = repeated_spans(spark, documents, length)
-    spans = spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeat_spans"))
+    spans = spans.groupBy(F.col("row").alias("repeat_row")).agg(F.collect_list(F.struct("first", "last")).alias("repeat_spans"))
     marked = documents.withColumn("repeat_row", row_key())
-    marked = marked.join(spans, marked["repeat_row"] == spans["row"], "left").drop("row", "repeat_row")
+    marked = marked.join(spans, "repeat_row", "left").drop("repeat_row")
 
     def strip(part: pa.RecordBatch) -> dict:
         data, at = flat.flat(part.column("text"))
