@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal integer: optional minus sign, then digits; no spaces, no plus sign.
-DECIMAL_INTEGER = r"^-?[0-9]+$"
+DECIMAL_INTEGER = r"^-?[0-9]+\z"
 
-# A plain decimal number such as 12, 12.5, .5 or -3.25 (no exponent, no words).
-DECIMAL_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A decimal number such as 12, 12.5, .5, -3.25 or 3e-05 (no words).
+DECIMAL_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Leading or trailing white space, including tabs and carriage returns.
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -65,7 +65,7 @@ def strip_space(text: str | Column) -> Column:
 
 
 def decimal_or_null(text: str | Column) -> Column:
-    """Trimmed text read as a double when it is a plain decimal number, else null."""
+    """Trimmed text read as a double when it is a decimal number, else null."""
     t = strip_space(text)
     return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
 

@@ -14,7 +14,7 @@ from ..functions.ordering import broadcast_if_small
 from ..functions.text import before_first, strict_long, strip_space
 from .runs import run_record
 
-LISTING_NAME = r"^job_[0-9]+$"
+LISTING_NAME = r"^job_[0-9]+\z"
 
 
 def job_records(runs: DataFrame) -> DataFrame:

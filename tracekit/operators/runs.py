@@ -119,6 +119,16 @@ def run_duration_quantiles(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+# The time of events after the trace ended.
+AFTER_END = 2**63 - 1
+
+
+def last_known_time(runs: DataFrame) -> int:
+    """The latest start or end of any run within the trace; -1 if there is none."""
+    times = [F.max(F.when(F.col(c) < AFTER_END, F.col(c))) for c in ("run_start", "run_end")]
+    return max((t for t in runs.agg(*times).first() if t is not None), default=-1)
+
+
 def machine_run_load(runs: DataFrame, extent: int, size: int) -> DataFrame:
     """Runs open on each machine per tumbling window ``[k * size, (k + 1) * size)``.
 

@@ -10,8 +10,8 @@ each of its windows: a tick's windows form a contiguous range ``first..last``,
 so rows are first summed per ``(keys, first, last)`` with partial aggregation,
 and only those few partial sums are expanded to their windows and merged. With
 ``size == step`` (tumbling) each tick has exactly one window and the second
-step is skipped. Means are an exact decimal sum, converted to double once and
-divided by the count of non-null values.
+step is skipped. Means are sums of doubles over the count of non-null values, so
+tiny and very large values count in full and NaN gives NaN.
 """
 
 from __future__ import annotations
@@ -21,11 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions.timeaxis import int_div, window_range
 
-# Sums are exact decimals: the mean does not depend on the order rows are
-# added in (which varies with partitioning), and it is rounded to double once.
-# Values must stay below 1e28 in magnitude; finer than 1e-10 they are rounded.
-SUM_TYPE = "decimal(38,10)"
-
 
 def window_stats(
     df: DataFrame,
@@ -42,7 +37,7 @@ def window_stats(
     rows = df.where((F.col(tick) >= 0) & (F.col(tick) < extent))
     sums = [F.count(F.lit(1)).alias("__n")]
     if value is not None:
-        sums += [F.count(value).alias("__nv"), F.sum(F.col(value).cast(SUM_TYPE)).alias("__sum")]
+        sums += [F.count(value).alias("__nv"), F.sum(F.col(value).cast("double")).alias("__sum")]
 
     if size == step:
         per_window = rows.groupBy(*keys, int_div(tick, step).alias("__k")).agg(*sums)
@@ -70,7 +65,7 @@ def window_stats(
     ]
     if value is not None:
         out.append(
-            F.when(F.col("__nv") > 0, F.col("__sum").cast("double") / F.col("__nv")).alias("avg_value")
+            F.when(F.col("__nv") > 0, F.col("__sum") / F.col("__nv")).alias("avg_value")
         )
     return per_window.select(*out)
 

@@ -24,6 +24,7 @@ from ..sources.trace import scan_run_intervals as parse_run_lines
 from . import tables
 from .trace_queries import (
     boundary_usage_report,
+    exclusions,
     projected_events,
     run_intervals,
     usage_samples,
@@ -88,7 +89,8 @@ def boundary_usage_export(spark: SparkSession, folder: str, out_dir: str | None
         raise FileExistsError(f"{out_dir} already exists")
     rejected_trace_lines(spark, folder).write.mode("errorifexists").parquet(f"{out_dir}-rejected")
     report = boundary_usage_report(spark, folder)
-    text_sink.write_keyed_lines(report, out_dir, [F.col("position")])
+    # The report's partitions are sorted already.
+    text_sink.write_lines(report.select(F.concat("key", F.lit("|"), "payload").alias("value")), out_dir)
     return text_sink.read_ordered_lines(spark, out_dir)
 
 
@@ -108,7 +110,12 @@ def write_keyed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return exports.count_keys(boundary_usage_report(spark, folder))
+    matches = boundary.boundary_matches(
+        run_intervals(spark, folder),
+        usage_samples(spark, folder),
+        exclusions(spark, folder),
+    )
+    return exports.count_keys(boundary.format_usage_records(matches))
 
 
 def split_report_by_key(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

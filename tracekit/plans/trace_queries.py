@@ -221,11 +221,11 @@ def run_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_duration_quantiles(run_intervals(spark, folder))
 
 
-# The trace covers 29 days from 600 s; machine load is counted per hour.
-TRACE_EXTENT_MICROS = 600_000_000 + 29 * 86_400_000_000
+# Machine load is counted per hour.
 LOAD_WINDOW_MICROS = 3_600_000_000
 
 
 def machine_run_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs open on each machine per hour of the trace."""
-    return runs.machine_run_load(run_intervals(spark, folder), TRACE_EXTENT_MICROS, LOAD_WINDOW_MICROS)
+    """Runs open on each machine per hour, up to the last time that a run starts or ends."""
+    intervals = run_intervals(spark, folder)
+    return runs.machine_run_load(intervals, runs.last_known_time(intervals) + 1, LOAD_WINDOW_MICROS)

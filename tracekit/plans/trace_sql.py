@@ -401,10 +401,15 @@ MACHINE_RUN_LOAD_SQL = (
     "WITH"
     + RUNS_CTE
     + """
+, span AS (
+  SELECT max(t) AS latest FROM (SELECT run_start AS t FROM runs UNION ALL SELECT run_end FROM runs)
+  WHERE t < 9223372036854775807
+), hours AS (
+  SELECT machine_id,
+         unnest(range(greatest(run_start, 0) // 3600000000, least(run_end, latest) // 3600000000 + 1)) AS k
+  FROM runs, span WHERE run_end >= 0 AND run_start <= latest
+)
 SELECT machine_id, k * 3600000000 AS window_start, (k + 1) * 3600000000 AS window_end,
        count(*) AS n_runs
-FROM runs JOIN range(0, (600000000 + 29 * 86400000000 - 1) // 3600000000 + 1) AS g(k)
-  ON run_start < (k + 1) * 3600000000 AND run_end >= k * 3600000000
-WHERE run_end >= 0 AND run_start < 600000000 + 29 * 86400000000
-GROUP BY machine_id, k"""
+FROM hours GROUP BY machine_id, k"""
 )

@@ -7,13 +7,12 @@ compute the same result by slicing instead.
 
 EXTENT, SIZE, STEP = 500_000, 100_000, 50_000
 
-# Mean as an exact decimal sum, converted to double once, over non-null values.
-_MEAN = "CAST(sum(CAST(value AS DECIMAL(38, 10))) AS DOUBLE) / count(value)"
+_MEAN = "avg(value)"
 
 # Number with the text's surrounding white space removed, or null.
 _CELL_NUMBER = (
     "CASE WHEN regexp_full_match(regexp_replace(v.value, '^\\s+|\\s+$', '', 'g'), "
-    "'-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+    "'-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
     "THEN CAST(regexp_replace(v.value, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
 )
 

@@ -22,7 +22,7 @@ from ..sources.lines import read_text_lines
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-column DataFrame of text as part files, in its current order."""
-    lines.write.mode(mode).text(path)
+    lines.write.mode(mode).text(path, lineSep="\n")
 
 
 def write_ordered_lines(
@@ -32,7 +32,7 @@ def write_ordered_lines(
 
     The default mode refuses an existing target and leaves it untouched.
     """
-    df.orderBy(*order).select(line.alias("value")).write.mode(mode).text(path)
+    df.orderBy(*order).select(line.alias("value")).write.mode(mode).text(path, lineSep="\n")
 
 
 def write_run_intervals(runs: DataFrame, path: str, ordered: bool = True) -> None:
@@ -99,7 +99,7 @@ def split_by_key(
     writer = rows.write.mode(mode).partitionBy(key)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.text(path)
+    writer.text(path, lineSep="\n")
 
 
 def read_split(spark: SparkSession, path: str, key: str, payload: str = "payload") -> DataFrame:

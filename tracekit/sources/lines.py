@@ -33,7 +33,7 @@ def read_text_lines(
     """Read text files as ``(file_name, line_no, line, position[, group columns])``.
 
     ``line_no`` counts lines within a file. ``position`` counts lines across
-    all files taken in name order, restarting for each value of ``group_by``
+    all files taken in the order of their names (part files by number), restarting for each value of ``group_by``
     (for example the partition column of a partitioned text output). Pass a
     ``schema`` such as ``"value string, job string"`` to read partition columns
     as text instead of letting Spark infer their type.
@@ -42,7 +42,7 @@ def read_text_lines(
     if schema:
         reader = reader.schema(schema)
     groups = list(group_by or [])
-    raw = reader.text(path).select(
+    raw = reader.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         *[F.col(g) for g in groups],
         F.col("_metadata.file_path").alias("file_name"),
@@ -55,15 +55,17 @@ def read_text_lines(
     in_file = Window.partitionBy("file_name").orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    in_group = Window.partitionBy(*groups).orderBy("file_name", "__block").rowsBetween(
+    # Part files go by number: as text, part-100000 would come before part-10001.
+    part = F.regexp_extract("file_name", r"part-(\d+)[^/]*\z", 1).try_cast("bigint")
+    in_folder = [F.regexp_replace("file_name", r"[^/]*\z", ""), part, F.col("file_name"), F.col("__block")]
+    in_group = Window.partitionBy(*groups).orderBy(*in_folder).rowsBetween(
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("__file_off", F.coalesce(F.sum("__n").over(in_file), F.lit(0)))
     splits = splits.withColumn("__group_off", F.coalesce(F.sum("__n").over(in_group), F.lit(0)))
-    # One row per input split: the same bound as the split list the driver
-    # already plans for the scan, so broadcasting it is safe and keeps the
-    # lines themselves from being shuffled.
-    joined = raw.join(F.broadcast(splits.drop("__n", *groups)), ["file_name", "__block"])
+    # One row per input split. Outputs with a file per key have many, so whether to
+    # broadcast them is left to the optimizer, which sees their size.
+    joined = raw.join(splits.drop("__n", *groups), ["file_name", "__block"])
     index = F.col("__mid") - F.col("__first") + 1
     return joined.select(
         "file_name",

@@ -7,30 +7,22 @@ per-batch result snapshot; the aggregation state lives in Spark's state
 store, so a restart from the checkpoint neither loses nor double counts.
 
 ``sliding_cell_average_stream``: cell versions arrive in any order and a
-newer version replaces an older one. A per-cell state (``applyInPandasWithState``)
-holds the newest version seen and emits, whenever it changes, a delta: the
-new value's contribution minus the old one's. The sink adds the deltas into
-per-window totals, spread to windows by slicing as in the batch job. Sums
-are kept as decimals so that retractions cancel exactly.
+newer version replaces an older one. Each micro-batch leaves the newest version of
+every cell that it brought, under its batch number, so a repeated batch replaces
+itself. The averages are taken over the newest versions of all batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.text import DECIMAL_NUMBER, strip_space
-from ..functions.timeaxis import int_div, window_range
+from ..functions.timeaxis import int_div
+from ..operators.windows import sliding_average
+from ..sources.series import latest_cell_versions, scan_cell_column
 from .snapshots import SnapshotStore
 
-SUM_TYPE = "decimal(38,10)"
-
 
 def _totals_schema(keys: list[T.StructField]) -> T.StructType:
     return T.StructType(
@@ -39,7 +31,7 @@ def _totals_schema(keys: list[T.StructField]) -> T.StructType:
             T.StructField("k", T.LongType()),
             T.StructField("n", T.LongType()),
             T.StructField("nv", T.LongType()),
-            T.StructField("total", T.DecimalType(38, 10)),
+            T.StructField("total", T.DoubleType()),
         ]
     )
 
@@ -51,7 +43,7 @@ def _finish(totals: DataFrame, keys: list[str], size: int, step: int) -> DataFra
         start.alias("window_start"),
         (start + F.lit(size).cast("bigint")).alias("window_end"),
         F.col("n").cast("bigint").alias("n"),
-        F.when(F.col("nv") > 0, F.col("total").cast("double") / F.col("nv")).alias("avg_value"),
+        F.when(F.col("nv") > 0, F.col("total") / F.col("nv")).alias("avg_value"),
     )
 
 
@@ -96,9 +88,7 @@ def tumbling_average_stream(
     agg = rows.groupBy(F.col(key), int_div(tick, size).alias("k")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(value).alias("nv"),
-        F.coalesce(F.sum(F.col(value).cast(SUM_TYPE)), F.lit(0).cast(SUM_TYPE))
-        .cast(SUM_TYPE)
-        .alias("total"),
+        F.coalesce(F.sum(F.col(value).cast("double")), F.lit(0.0)).alias("total"),
     )
     sink = _MergeTotals(spark, base, [key], schema)
     writer = (
@@ -112,101 +102,18 @@ def tumbling_average_stream(
     return query, lambda: _finish(sink.result(), [key], size, size)
 
 
-# --- newest cell versions with retraction ------------------------------------
+# --- newest cell versions -----------------------------------------------------
 
-_DELTA_SCHEMA = T.StructType(
+_CELL_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
-        T.StructField("tick", T.LongType()),
-        T.StructField("d_n", T.LongType()),
-        T.StructField("d_nv", T.LongType()),
-        T.StructField("d_total", T.StringType()),
+        T.StructField("row_key", T.LongType()),
+        T.StructField("family", T.StringType()),
+        T.StructField("qualifier", T.StringType()),
+        T.StructField("version", T.TimestampType()),
+        T.StructField("value", T.StringType()),
     ]
 )
-_CELL_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("number", T.StringType()),
-    ]
-)
-
-
-def _newest_version_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per cell: compare the newest arriving version with the held one, emit the change."""
-    newest = None
-    for pdf in batches:
-        if len(pdf):
-            top = pdf.loc[pdf["version"].idxmax()]
-            if newest is None or top["version"] > newest["version"]:
-                newest = top
-    if newest is None:
-        return
-    old_version, old_number = (None, None)
-    if state.exists:
-        old_version, old_number = state.get
-    if old_version is not None and newest["version"] <= old_version:
-        return
-    new_number = newest["number"]
-    new_number = None if pd.isna(new_number) else str(new_number)
-    d_n = 0 if old_version is not None else 1
-    d_nv = (new_number is not None) - (old_number is not None)
-    d_total = _decimal_text(new_number) - _decimal_text(old_number)
-    state.update((int(newest["version"]), new_number))
-    yield pd.DataFrame(
-        {
-            "table_name": [key[0]],
-            "tick": [int(key[1])],
-            "d_n": [d_n],
-            "d_nv": [d_nv],
-            "d_total": [str(d_total)],
-        }
-    )
-
-
-def _decimal_text(text: str | None) -> Decimal:
-    return Decimal(text) if text is not None else Decimal(0)
-
-
-class _AddDeltas:
-    """Sink: add per-cell deltas into per-window totals, by slicing."""
-
-    def __init__(self, spark: SparkSession, base: str, extent: int, size: int, step: int):
-        self.store = SnapshotStore(spark, base)
-        self.extent, self.size, self.step = extent, size, step
-        self.schema = _totals_schema([T.StructField("table_name", T.StringType())])
-
-    def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        first, last = window_range("tick", self.size, self.step)
-        sliced = (
-            deltas.withColumn("__first", first)
-            .withColumn("__last", last)
-            .where(F.col("__first") <= F.col("__last"))
-            .groupBy("table_name", "__first", "__last")
-            .agg(
-                F.sum("d_n").alias("n"),
-                F.sum("d_nv").alias("nv"),
-                F.sum(F.col("d_total").cast(SUM_TYPE)).alias("total"),
-            )
-        )
-        spread = sliced.withColumn("k", F.explode(F.sequence("__first", "__last"))).drop(
-            "__first", "__last"
-        )
-        previous = self.store.read("totals", batch_id - 1, self.schema)
-        merged = (
-            previous.unionByName(spread.select(*self.schema.fieldNames()))
-            .groupBy("table_name", "k")
-            .agg(
-                F.sum("n").cast("bigint").alias("n"),
-                F.sum("nv").cast("bigint").alias("nv"),
-                F.sum("total").cast(SUM_TYPE).alias("total"),
-            )
-        )
-        self.store.write(merged, "totals", batch_id)
-
-    def result(self) -> DataFrame:
-        return self.store.read("totals", self.store.latest("totals"), self.schema)
 
 
 def sliding_cell_average_stream(
@@ -220,33 +127,22 @@ def sliding_cell_average_stream(
     trigger: dict | None = None,
 ):
     """Start the streaming sliding average of one cell column; returns ``(query, result)``."""
-    spark = cells.sparkSession
-    trimmed = strip_space("value")
+    store = SnapshotStore(cells.sparkSession, base)
     picked = cells.where(
         (F.col("family") == family)
         & (F.col("qualifier") == qualifier)
         & (F.col("row_key") >= 0)
         & (F.col("row_key") < extent)
-    ).select(
-        "table_name",
-        F.col("row_key").alias("tick"),
-        F.unix_micros("version").alias("version"),
-        F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast(SUM_TYPE).cast("string")).alias("number"),
-    )
-    deltas = picked.groupBy("table_name", "tick").applyInPandasWithState(
-        _newest_version_deltas,
-        _DELTA_SCHEMA,
-        _CELL_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    sink = _AddDeltas(spark, base, extent, size, step)
-    writer = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{base}/_checkpoint")
     )
+
+    def keep_newest(batch: DataFrame, batch_id: int) -> None:
+        store.write(latest_cell_versions(batch).select(*_CELL_SCHEMA.fieldNames()), "cells", batch_id)
+
+    def result() -> DataFrame:
+        column = scan_cell_column(store.read_all("cells", _CELL_SCHEMA), family, qualifier, extent)
+        return sliding_average(column, extent, size, step, keys=("table_name",))
+
+    writer = picked.writeStream.foreachBatch(keep_newest).option("checkpointLocation", f"{base}/_checkpoint")
     if trigger:
         writer = writer.trigger(**trigger)
-    query = writer.start()
-    return query, lambda: _finish(sink.result(), ["table_name"], size, step)
+    return writer.start(), result
