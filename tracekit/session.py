@@ -34,7 +34,10 @@ def build_session(master: str = "local[*]", app_name: str = "tracekit", conf: di
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, taken from the context or ``spark.checkpoint.dir``."""
+    """The session's checkpoint folder, taken from the context or ``spark.checkpoint.dir``.
+
+    A cluster must name one: its machines do not share local folders.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -43,8 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        # Unset: fall back to a folder beside the session's tables, which lives
-        # on the same shared storage as the warehouse.
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        # On one machine, a folder beside the session's tables will do.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_tracekit_checkpoints"
     sc.setCheckpointDir(configured)
