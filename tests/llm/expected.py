@@ -139,3 +139,69 @@ def judged(pages):
                 fits.append(rule)
         out.append((page_id, host, path, max(fits, key=len, default=None)))
     return out
+
+
+def counted(documents, tokenizer, limit=2048):
+    out = []
+    for doc_id, text in documents:
+        n = len(tokenizer.encode(text or "", add_special_tokens=False).ids)
+        out.append((doc_id, len((text or "").encode()), n, n > limit))
+    return out
+
+
+def digest(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def proved(rows):
+    """``(doc_id, leaf, subroot, root, proof, folded root, verified)`` of rows doc_id, source, lang, n_chars, text."""
+
+    def leaf(row):
+        return digest(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in row))
+
+    def tree(nodes):
+        """The root, and for every node the siblings on each level with the node's place among them."""
+        ways = [[] for _ in nodes]
+        under = [[k] for k in range(len(nodes))]
+        while len(nodes) > 1:
+            runs = [range(k, min(k + 3, len(nodes))) for k in range(0, len(nodes), 3)]
+            for run in runs:
+                for place, k in enumerate(run):
+                    for way in under[k]:
+                        ways[way].append((place, [nodes[j] for j in run if j != k]))
+            nodes, under = [digest(*(nodes[k] for k in run)) for run in runs], [[w for k in run for w in under[k]] for run in runs]
+        return nodes[0], ways
+
+    groups = defaultdict(list)
+    for row in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, leaf(r))):
+        groups[row[1]].append(row)
+    names = sorted(groups, key=lambda s: (s is not None, (s or "").encode()))
+    trees = [tree([leaf(r) for r in groups[name]]) for name in names]
+    root, tops = tree([t[0] for t in trees])
+    out = []
+    for name, (subroot, ways), top in zip(names, trees, tops, strict=True):
+        for row, way in zip(groups[name], ways, strict=True):
+            node, text = leaf(row), row[4]
+            if row[0] is not None and zlib.crc32(str(row[0]).encode()) % 2 == 0 and text is not None:
+                node = leaf((*row[:4], text.replace("\n", "")))
+            for place, siblings in way + top:
+                node = digest(*siblings[:place], node, *siblings[place:])
+            proof = digest(*(s for _, siblings in way + top for s in siblings))
+            out.append((row[0], leaf(row), subroot, root, proof, node, node == root))
+    return out
+
+
+def rearranged(documents):
+    out = []
+    for doc_id, text in documents:
+        text = text or ""
+        h = digest("1:", "" if doc_id is None else str(doc_id))
+        one, two, use, order = (int(h[k : k + 8], 16) for k in range(0, 32, 8))
+        low, high = sorted((one % (len(text) + 1), two % (len(text) + 1)))
+        form, written, cuts = "plain", text, (None, None)
+        if text and not re.search("<[PSM]>", text) and use % 100 < 90:
+            prefix, middle, suffix = f"<P>{text[:low]}", f"<M>{text[low:high]}", f"<S>{text[high:]}"
+            form, cuts = "spm" if order % 100 < 20 else "psm", (low, high - low)
+            written = suffix + prefix + middle if form == "spm" else prefix + suffix + middle
+        out.append((doc_id, len(text), form, *cuts, digest(written), digest(text)))
+    return out

@@ -11,7 +11,21 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm import expected
 from tests.llm.conftest import OFFENCE
-from tracekit.llm import anomalies, archives, decontaminate, language, packing, quality, repeats, shingle_join, toxicity, urls
+from tracekit.llm import (
+    anomalies,
+    archives,
+    decontaminate,
+    infill,
+    language,
+    manifest,
+    packing,
+    quality,
+    repeats,
+    shingle_join,
+    tokens,
+    toxicity,
+    urls,
+)
 
 QUERIES = [
     shingle_join.document_components,
@@ -24,6 +38,9 @@ QUERIES = [
     packing.packed_documents,
     urls.judged_pages,
     toxicity.document_toxicity,
+    tokens.document_tokens,
+    manifest.proved_documents,
+    infill.rearranged_documents,
     corpus_pipeline.run,
 ]
 

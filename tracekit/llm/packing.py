@@ -7,10 +7,12 @@ so the state of the packer is how many pieces of each length remain.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -34,6 +36,15 @@ LETTERS = flat.between_words(*range(0x61, 0x7B))
 PUNCTUATION = flat.between_words(*(set(range(0x21, 0x7F)) - set(range(0x30, 0x3A)) - set(range(0x41, 0x5B)) - set(range(0x61, 0x7B)) - {0x27}))
 
 
+# How a tokenizer must prepare texts for its ids to be remembered string by string.
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class Encoder:
     """Token ids of whole texts; each different string between spaces is encoded once and remembered.
 
@@ -47,6 +58,13 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
+    def holds_special(self, texts: pa.Array) -> np.ndarray:
+        """Which texts have special tokens written out in them; these cannot be encoded string by string."""
+        found = np.zeros(len(texts), bool)
+        for special in self.special:
+            found |= pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)
+        return found
+
     def forget(self) -> None:
         self.known, self.begin = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
@@ -95,21 +113,25 @@ class Encoder:
         return np.insert(ids, before[first[1:]], np.uint32(END)), closed
 
 
-_encoders: dict[str, Encoder] = {}
+@cache
+def encoder_of(definition: str) -> Encoder | None:
+    """The encoder for a tokenizer file's text, or None if the tokenizer prepares texts in another way."""
+    rules = json.loads(definition)
+    normalizer, words = rules.get("normalizer") or {}, rules.get("pre_tokenizer") or {}
+    patterns = [step["pattern"].get("Regex") for step in words.get("pretokenizers", []) if step["type"] == "Split"]
+    fits = normalizer.get("normalizers") == NORMALIZERS and patterns == [WORDS]
+    return Encoder(definition) if fits else None
 
 
 def cut_pieces(texts: pa.Array, definition: str, capacity: int) -> dict:
     """Each text's pieces of at most ``capacity`` tokens: number, start, length and checksum."""
-    if definition not in _encoders:
-        _encoders[definition] = Encoder(definition)
-    encoder = _encoders[definition]
+    encoder = encoder_of(definition)
     ids, at = encoder.encode(texts)
     ids = ids.astype("<u4")
     parts = [ids[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-    for special in encoder.special:  # written out in a text, these are tokens across the cuts made above
-        for k in np.flatnonzero(pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)):
-            whole = encoder.tokenizer.encode(texts[int(k)].as_py(), add_special_tokens=False).ids
-            parts[k] = np.array([*whole, END], "<u4")
+    for k in np.flatnonzero(encoder.holds_special(texts)):
+        whole = encoder.tokenizer.encode(texts[int(k)].as_py(), add_special_tokens=False).ids
+        parts[k] = np.array([*whole, END], "<u4")
     pieces = []
     for own in parts:
         cuts = range(0, len(own), capacity)
@@ -178,7 +200,10 @@ def pack(spark: SparkSession, documents: DataFrame, tokenizer: str, capacity: in
     ``documents`` are ignored. A null or empty text is its end token; repeated rows are packed each.
     Pieces are dealt over lots of about ``LOT``, packed each in one task; a lot leaves one loose end.
     """
-    definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    text = Path(tokenizer).read_text(encoding="utf-8")
+    if encoder_of(text) is None:
+        raise ValueError(f"{tokenizer} does not split texts at white space and into words as packing expects")
+    definition = spark.sparkContext.broadcast(text)
     cut = map_texts(
         documents.select("doc_id", "text"),
         lambda part: cut_pieces(part.column("text"), definition.value, capacity),
