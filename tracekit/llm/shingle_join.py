@@ -81,13 +81,14 @@ def sketch(texts: pa.Array, words: int, groups: int) -> dict:
 
 
 def compare(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs of documents whose shingle sets link, compared shingle by shingle."""
+    """Those pairs of documents whose shingle sets link, compared shingle by shingle.
+
+    Where rows repeat a document, one of them stands for it.
+    """
     texts = documents.select(row_key().alias("row"), "text")
-    both = (
-        pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-    )
+    both = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a").dropDuplicates(["a", "b"])
+    both = both.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b").dropDuplicates(["a", "b"])
+    both = both.select("a", "b", "text_a", "text_b")
 
     def linked(part: pa.RecordBatch) -> dict:
         sides = [shingle_sets(part.column(c), words) for c in ("text_a", "text_b")]
@@ -137,7 +138,7 @@ class Forest:
         most = np.minimum(room, np.minimum(high[a], high[b]))
         return keep[(100 + percent) * most >= percent * (low[a] + low[b])]
 
-    def pairs(self, percent: int, block: int = 200_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, percent: int, block: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Leaf pairs that no bound excludes, in blocks, depth first, so that memory stays bounded."""
         roots = np.arange(len(self.levels[-1][1]))
         todo = [(len(self.levels) - 1, roots, roots)]
@@ -151,13 +152,18 @@ class Forest:
             if level == 0:
                 yield a[a != b], b[a != b]
             elif len(a):
-                at = self.below[level - 1]
-                for x in range(FANOUT):
-                    for y in range(FANOUT):
-                        left, right = at[a] + x, at[b] + y
-                        real = (left < at[a + 1]) & (right < at[b + 1]) & (left <= right)
-                        if real.any():
-                            todo.append((level - 1, left[real], right[real]))
+                todo.append((level - 1, *self.children(level, a, b)))
+
+    def children(self, level: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a child of each ``a`` and a child of its ``b``, in one array; a node meets itself and later ones."""
+        at = self.below[level - 1]
+        wide = at[b + 1] - at[b]
+        count = (at[a + 1] - at[a]) * wide
+        pair = np.repeat(np.arange(len(a)), count)
+        place = np.arange(len(pair)) - np.repeat(np.cumsum(count) - count, count)
+        left, right = at[a][pair] + place // wide[pair], at[b][pair] + place % wide[pair]
+        once = left <= right
+        return left[once], right[once]
 
 
 def traverse(leaves: DataFrame, percent: int) -> DataFrame:
