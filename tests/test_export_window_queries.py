@@ -42,6 +42,7 @@ CASES = [
     (wq.sliding_average_cells_job, wsql.SLIDING_AVERAGE_CELLS_JOB_SQL),
     (wq.sliding_count_cells_job, wsql.SLIDING_COUNT_CELLS_JOB_SQL),
     (wq.sliding_count_by_value, wsql.SLIDING_COUNT_BY_VALUE_SQL),
+    (wq.average_stored_datasets, wsql.AVERAGE_STORED_DATASETS_SQL),
     (wq.cell_average_default, wsql.CELL_AVERAGE_DEFAULT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
@@ -55,3 +56,11 @@ def test_matches_reference_sf001(spark, sf001, job, reference):
 @pytest.mark.parametrize("job,reference", CASES, ids=IDS)
 def test_matches_reference_odd(spark, odd, job, reference):
     assert_same(job(spark, odd), odd, reference)
+
+
+def test_dataset_averages_with_given_windows(spark, sf0001):
+    got = wq.average_stored_datasets(spark, sf0001, extent=1000, size=400, step=200).where("source = 'file'")
+    want = wq.windows.sliding_average(wq.scan_series(spark, sf0001, 1000), 1000, 400, 200)
+    want = want.selectExpr("cast(series_id as string) dataset", "window_start", "n", "avg_value")
+    rows = [{tuple(r) for r in df.collect()} for df in (got.select(want.columns), want)]
+    assert rows[0] == rows[1] and rows[0]

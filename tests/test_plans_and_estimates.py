@@ -122,3 +122,7 @@ def test_run_duration_quantiles_ranks(spark, sf001):
         for p, q in ((0.5, row.p50_length), (0.9, row.p90_length), (0.99, row.p99_length)):
             ranks = [i + 1 for i, v in enumerate(ordered) if v == q]
             assert ranks and min(abs(rank - math.ceil(p * n)) for rank in ranks) <= 0.01 * n + 1
+
+
+def test_runs_are_extracted_in_one_scan(spark, sf0001):
+    assert plan_text(tq.extract_runs(spark, sf0001)).count("- Scan parquet") == 1

@@ -211,6 +211,49 @@ def boundary_matches_per_run(runs: DataFrame, samples: DataFrame, excluded: Data
     )
 
 
+def boundary_usage_deltas(runs: DataFrame, samples: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Per distinct non-excluded run: CPU rate and memory at its start and end, and their change.
+
+    Of the samples that hold the start, the one that starts last counts; of
+    those that hold the end, the one that ends first: where two samples meet at an
+    endpoint, that is the one on the run's side. Ties go to the line that comes
+    first in the log. Both are found as the least of an ordered struct, a
+    partial aggregate. Runs without such samples stay, with nulls.
+    """
+    ids = exclusion_ids(excluded)
+    distinct_runs = exclude_jobs(runs.select(*RUN_KEY), ids).groupBy(*RUN_KEY).agg(
+        F.count(F.lit(1)).alias("n_runs")
+    )
+    wanted = ["file_name", "line_no", "cpu_rate", "canonical_memory"]
+    s = exclude_jobs(samples.select(*TASK, "sample_start", "sample_end", *wanted), ids)
+    matches = match_boundary_samples(distinct_runs, s)
+    # The complement of a time orders the latest first and never overflows.
+    latest = F.struct(F.bitwise_not("sample_start").alias("order"), *wanted)
+    earliest = F.struct(F.col("sample_end").alias("order"), *wanted)
+    best = matches.groupBy(*RUN_KEY).agg(
+        F.min(F.when(F.col("start_in"), latest)).alias("at_start"),
+        F.min(F.when(F.col("end_in"), earliest)).alias("at_end"),
+    )
+    read = distinct_runs.join(best, RUN_KEY, "left").select(
+        *RUN_KEY,
+        "n_runs",
+        decimal_or_null("at_start.cpu_rate").alias("start_cpu"),
+        decimal_or_null("at_end.cpu_rate").alias("end_cpu"),
+        decimal_or_null("at_start.canonical_memory").alias("start_memory"),
+        decimal_or_null("at_end.canonical_memory").alias("end_memory"),
+    )
+    return read.select(
+        *RUN_KEY,
+        "n_runs",
+        "start_cpu",
+        "end_cpu",
+        (F.col("end_cpu") - F.col("start_cpu")).alias("cpu_change"),
+        "start_memory",
+        "end_memory",
+        (F.col("end_memory") - F.col("start_memory")).alias("memory_change"),
+    )
+
+
 def runs_without_boundary_usage(
     runs: DataFrame, samples: DataFrame, excluded: DataFrame
 ) -> DataFrame:

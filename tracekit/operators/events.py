@@ -76,6 +76,12 @@ def project_task_events(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     )
 
 
+def typed_events(fields: DataFrame) -> DataFrame:
+    """Usable event lines, held as text fields, as the columns of ``project_task_events``."""
+    keys = ("event_time", *TASK)
+    return fields.select(*[strict_long(c).alias(c) if c in keys else c for c in PROJECTED_EVENT_COLUMNS])
+
+
 # Width of the time slices a task's events are sequenced in (one hour).
 SEQUENCE_SLICE_MICROS = 3_600_000_000
 
@@ -102,8 +108,8 @@ def sequence_task_events(events: DataFrame, slice_width: int = SEQUENCE_SLICE_MI
         F.lag("event_time").over(in_slice).alias("__prev_time"),
         F.lag("event_type").over(in_slice).alias("__prev_type"),
     )
-    # From the windowed rows, which are already clustered by (task, slice):
-    # no second shuffle and no second read of the events.
+    # Spark may read the events again for this, as it needs fewer of their columns;
+    # jobs that need no positions use ``paired_events``.
     summary = local.groupBy(*TASK, "__slice").agg(
         F.count(F.lit(1)).alias("__n"),
         F.max(F.struct(*TASK_ORDER, "event_type")).alias("__last"),
@@ -128,6 +134,43 @@ def sequence_task_events(events: DataFrame, slice_width: int = SEQUENCE_SLICE_MI
     )
 
 
+# Width of the slices in which neighbouring events are paired (one day).
+PAIR_SLICE_MICROS = 86_400_000_000
+
+
+def paired_events(
+    events: DataFrame, start_types, end_types, slice_width: int = PAIR_SLICE_MICROS
+) -> DataFrame:
+    """Ending events that directly follow a start of their task, with its time in ``start_time``.
+
+    The log is read once. Events are paired per (task, time slice) first. What
+    then moves on is the pairs found and each slice's first and last event;
+    the first event's predecessor is the last one of the task's slice before.
+    So a task with very many events is spread over its slices, and only two
+    events of each meet in one place.
+    """
+    in_slice = Window.partitionBy(*TASK, "__slice").orderBy(*TASK_ORDER)
+    local = events.withColumn("__slice", floor_div("event_time", slice_width)).select(
+        "*",
+        F.lag("event_time").over(in_slice).alias("__time"),
+        F.lag("event_type").over(in_slice).alias("__type"),
+        F.lead("event_type").over(in_slice).isNull().alias("__last"),
+    )
+    ends = F.col("event_type").isin(list(end_types))
+    edge = F.col("__type").isNull() | F.col("__last")
+    kept = local.where(edge | (ends & F.col("__type").isin(list(start_types))))
+    # Edges of a task form one group; a pair within a slice stays with its slice.
+    among = Window.partitionBy(*TASK, "__group").orderBy(*TASK_ORDER)
+    carried = kept.withColumn("__group", F.when(~edge, F.col("__slice"))).select(
+        *events.columns,
+        F.when(F.col("__type").isNull(), F.lag("event_time").over(among))
+        .otherwise(F.col("__time"))
+        .alias("start_time"),
+        F.coalesce("__type", F.lag("event_type").over(among)).alias("__type"),
+    )
+    return carried.where(ends & F.col("__type").isin(list(start_types))).drop("__type")
+
+
 def tied_task_events(events: DataFrame) -> DataFrame:
     """Groups of two or more events of one task at the same time.
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import number_rows
 from ..functions.text import join_fields
-from ..functions.timeaxis import int_div
+from ..functions.timeaxis import floor_div, int_div
 from ..schemas import RUN_END_TYPES, RUN_FIELDS, RUN_START_TYPES
-from .events import TASK, sequence_task_events
+from .events import TASK, paired_events
 
 
 def extract_runs(
@@ -45,8 +45,13 @@ def extract_runs(
 
 
 def runs_from_events(events: DataFrame) -> DataFrame:
-    """Projected task events straight to runs."""
-    return extract_runs(sequence_task_events(events))
+    """Projected task events straight to runs, in one pass over the events."""
+    paired = paired_events(events, RUN_START_TYPES, RUN_END_TYPES)
+    return paired.select(
+        F.col("start_time").alias("run_start"),
+        F.col("event_time").alias("run_end"),
+        *[F.col("event_type").alias(c) if c == "end_event_type" else c for c in RUN_FIELDS[2:]],
+    )
 
 
 def run_record(prefix: str = "") -> Column:
@@ -156,3 +161,48 @@ def machine_run_load(runs: DataFrame, extent: int, size: int) -> DataFrame:
         (start + F.lit(size).cast("bigint")).alias("window_end"),
         F.col("n_runs").cast("bigint").alias("n_runs"),
     )
+
+
+# Width of the slices in which the points of a sweep are summed (one hour).
+SWEEP_SLICE_MICROS = 3_600_000_000
+
+
+def peak_open_runs(runs: DataFrame, slice_width: int = SWEEP_SLICE_MICROS) -> DataFrame:
+    """Per job: the most runs open at once (``peak_runs``) and the first time that many are (``peak_at``).
+
+    A run is open from its start up to, not including, its end, so a job with
+    only zero-length runs has a peak of 0 and no time. Starts count 1 and ends
+    -1; the running sum over a job's times is the number of open runs. It is
+    formed per (job, time slice), and each slice passes on only its sum and
+    its own peak, to which the slices before it are added. A job with very many
+    runs is thus swept by many tasks.
+    """
+    change = F.when(F.col("run_start") < F.col("run_end"), 1).otherwise(0)
+    points = runs.select(
+        "job_id",
+        F.inline(
+            F.array(
+                F.struct(F.col("run_start").alias("time"), change.alias("change")),
+                F.struct(F.col("run_end").alias("time"), (-change).alias("change")),
+            )
+        ),
+    )
+    points = points.groupBy("job_id", "time").agg(F.sum("change").alias("change"))
+    points = points.withColumn("slice", floor_div("time", slice_width))
+    running = F.sum("change").over(Window.partitionBy("job_id", "slice").orderBy("time"))
+    # Of equal sums the earliest time is wanted: the greatest complement.
+    best = F.struct(running.alias("open"), F.bitwise_not("time").alias("before"))
+    slices = (
+        points.select("job_id", "slice", "change", best.alias("best"))
+        .groupBy("job_id", "slice")
+        .agg(F.sum("change").alias("change"), F.max("best").alias("best"))
+    )
+    earlier = Window.partitionBy("job_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("best.open") + F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    peaks = slices.select("job_id", F.struct(total.alias("open"), "best.before").alias("peak"))
+    peaks = peaks.groupBy("job_id").agg(F.max("peak").alias("peak"))
+    return peaks.select(
+        "job_id",
+        F.col("peak.open").alias("peak_runs"),
+        F.when(F.col("peak.open") > 0, F.bitwise_not("peak.before")).alias("peak_at"),
+    )

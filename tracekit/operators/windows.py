@@ -25,21 +25,27 @@ from ..functions.timeaxis import int_div, window_range
 def window_stats(
     df: DataFrame,
     keys: list[str],
-    extent: int,
-    size: int,
-    step: int,
+    extent: int | None,
+    size: int | str,
+    step: int | str,
     value: str | None = "value",
     tick: str = "tick",
 ) -> DataFrame:
-    """Per ``keys`` and window: ``window_start, window_end, n`` and, with a value, ``avg_value``."""
-    if size <= 0 or step <= 0:
+    """Per ``keys`` and window: ``window_start, window_end, n`` and, with a value, ``avg_value``.
+
+    ``size`` and ``step`` are numbers, or names of key columns that hold them for
+    each key. Without an ``extent`` all ticks from 0 count.
+    """
+    if any(isinstance(length, int) and length <= 0 for length in (size, step)):
         raise ValueError("window size and step must be positive")
-    rows = df.where((F.col(tick) >= 0) & (F.col(tick) < extent))
+    rows = df.where((F.col(tick) >= 0) & (F.col(tick) < extent) if extent is not None else F.col(tick) >= 0)
+    tumbling = size == step
+    size, step = (F.col(length) if isinstance(length, str) else length for length in (size, step))
     sums = [F.count(F.lit(1)).alias("__n")]
     if value is not None:
         sums += [F.count(value).alias("__nv"), F.sum(F.col(value).cast("double")).alias("__sum")]
 
-    if size == step:
+    if tumbling:
         per_window = rows.groupBy(*keys, int_div(tick, step).alias("__k")).agg(*sums)
     else:
         first, last = window_range(tick, size, step)

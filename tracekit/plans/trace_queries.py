@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import boundary, events, runs, sketches
 from ..sources import trace
+from ..sources.stored import stored_rows
 from . import tables
 
 
@@ -18,6 +19,9 @@ from . import tables
 
 
 def projected_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns run extraction needs, from a stored log or from the line table."""
+    if stored := tables.stored_log(spark, folder, "task_events"):
+        return events.typed_events(stored_rows(stored))
     return events.project_task_events(tables.event_lines(spark, folder))
 
 
@@ -27,6 +31,8 @@ def run_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usage_samples(spark: SparkSession, folder: str) -> DataFrame:
+    if stored := tables.stored_log(spark, folder, "task_usage"):
+        return trace.typed_usage(stored_rows(stored))
     return trace.scan_task_usage(tables.usage_lines(spark, folder))
 
 

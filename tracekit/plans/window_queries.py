@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordering import broadcast_if_small
 from ..operators import windows
 from ..session import work_dir
 from ..sinks.text import write_stamped_result as write_stamped
@@ -72,8 +73,8 @@ def write_stamped_result(spark: SparkSession, folder: str, prefix: str | None =
 def tumbling_average_series_job(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
     """Whole series job: bounded read, tumbling averages, stamped write, read back."""
     prefix = prefix or work_dir(spark, "series-average") + "/average-"
-    result = windows.tumbling_average(scan_series(spark, folder), EXTENT, SIZE)
-    return spark.read.parquet(write_stamped(result, prefix))
+    series = series_source.read_series(spark, tables.table_path(folder, tables.SERIES_POINTS), EXTENT)
+    return spark.read.parquet(write_stamped(windows.tumbling_average(series, EXTENT, SIZE), prefix))
 
 
 # --- wide-column cells -------------------------------------------------------
@@ -117,6 +118,55 @@ def sliding_count_by_value(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("table_name", "window_start", "window_end", "value", "n")
 
 
+# Each data set is averaged over fifths of its own length.
+WINDOWS_PER_DATASET = 5
+# Lengths of this many data sets are known to every task; more join by shuffle.
+MAX_BROADCAST_DATASETS = 500_000
+
+
+def average_stored_datasets(
+    spark: SparkSession,
+    folder: str,
+    extent: int | None = None,
+    size: int | None = None,
+    step: int | None = None,
+    family: str = DATA_FAMILY,
+    qualifier: str = DATA_QUALIFIER,
+    prefix: str | None = None,
+) -> DataFrame:
+    """Average every stored series and cell table over windows that fit its length.
+
+    By default a window is a fifth of the data set's ticks, and windows of cell
+    tables overlap by half. ``extent``, ``size`` and ``step`` then hold for all
+    data sets if given. The result is written under ``prefix`` with a time
+    stamp and read back: source, dataset, size, window_start, n, avg_value.
+    """
+    stored = cells(spark, folder)
+    files = points(spark, folder).select(
+        F.lit("file").alias("source"), F.col("series_id").cast("string").alias("dataset"), "tick", "value"
+    )
+    columns = series_source.scan_cell_column(stored, family, qualifier).select(
+        F.lit("cells").alias("source"), F.col("table_name").alias("dataset"), "tick", "value"
+    )
+    # A column's length needs its row keys only, not the newest value of each.
+    keys = stored.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).select(
+        F.lit("cells").alias("source"), F.col("table_name").alias("dataset"), F.col("row_key").alias("tick")
+    )
+    ticks = files.select("source", "dataset", "tick").unionByName(keys).where("tick >= 0")
+    lengths = ticks.groupBy("source", "dataset").agg((F.max("tick") + 1).alias("length"))
+    own_size = F.expr(f"(length + {WINDOWS_PER_DATASET - 1}) div {WINDOWS_PER_DATASET}")
+    lengths = lengths.withColumn("size", F.lit(size).cast("bigint") if size else own_size)
+    own_step = F.when(F.col("source") == "file", F.col("size")).otherwise(F.expr("(size + 1) div 2"))
+    lengths = lengths.withColumn("step", F.lit(step).cast("bigint") if step else own_step).drop("length")
+    sized = files.unionByName(columns).join(
+        broadcast_if_small(lengths, MAX_BROADCAST_DATASETS), ["source", "dataset"]
+    )
+    result = windows.window_stats(sized, ["source", "dataset", "size", "step"], extent, "size", "step")
+    result = result.select("source", "dataset", "size", "window_start", "n", "avg_value")
+    prefix = prefix or work_dir(spark, "dataset-averages") + "/average-"
+    return spark.read.parquet(write_stamped(result, prefix))
+
+
 def cell_average_default(spark: SparkSession, folder: str) -> DataFrame:
     """The launcher with no arguments: the data column's mean per table over all row keys.
 

@@ -98,3 +98,23 @@ SELECT table_name, min(tick) AS first_tick, max(tick) AS last_tick, count(*) AS
     + """ AS avg_value
 FROM cell_series WHERE tick >= 0 GROUP BY table_name"""
 )
+
+# Every data set over fifths of its own length; windows of cell tables overlap by half.
+AVERAGE_STORED_DATASETS_SQL = (
+    "WITH"
+    + _cell_column_cte("random", "data", bounded=False)
+    + """,
+ticks AS (
+  SELECT 'file' AS source, CAST(series_id AS VARCHAR) AS dataset, tick, value FROM series_points WHERE tick >= 0
+  UNION ALL SELECT 'cells', table_name, tick, value FROM cell_series WHERE tick >= 0
+),
+sizes AS (
+  SELECT source, dataset, (max(tick) + 5) // 5 AS size,
+         CASE source WHEN 'file' THEN (max(tick) + 5) // 5 ELSE ((max(tick) + 5) // 5 + 1) // 2 END AS step
+  FROM ticks GROUP BY source, dataset
+)
+SELECT source, dataset, size, k * step AS window_start, count(*) AS n, avg(value) AS avg_value
+FROM ticks JOIN sizes USING (source, dataset) JOIN range(0, 12) AS g(k)
+  ON tick >= k * step AND tick < k * step + size
+GROUP BY source, dataset, size, step, k"""
+)

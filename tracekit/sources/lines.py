@@ -74,3 +74,12 @@ def read_text_lines(
         (F.col("__group_off") + index).cast("bigint").alias("position"),
         *groups,
     )
+
+
+def read_named_lines(spark: SparkSession, path: str, name: str = "source") -> DataFrame:
+    """Text logs stored in one folder ``<name>=<log file>`` each, as ``(file_name, line_no, line)``.
+
+    A log may be split over several part files; its lines are numbered through.
+    """
+    lines = read_text_lines(spark, path, schema=f"value string, {name} string", group_by=[name])
+    return lines.select(F.col(name).alias("file_name"), F.col("position").alias("line_no"), "line")

@@ -88,6 +88,12 @@ def scan_task_usage(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     return df.select("file_name", "line_no", *cols)
 
 
+def typed_usage(fields: DataFrame) -> DataFrame:
+    """Usable usage lines, held as text fields, with period and task keys as bigint."""
+    numbers = [strict_long(c).alias(c) for c in TASK_USAGE_FIELDS[:4]]
+    return fields.select("file_name", "line_no", *numbers, *TASK_USAGE_FIELDS[4:])
+
+
 def valid_event_fields(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """Usable task-event lines with the split fields in column ``__fields``."""
     df = _with_fields(lines)
