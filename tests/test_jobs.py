@@ -94,3 +94,21 @@ def test_boundary_export_refuses_existing_target_and_sets_lines_aside(spark, sf0
     with pytest.raises(FileExistsError):
         eq.boundary_usage_export(spark, sf0001, out)
     assert spark.read.text(out).count() == back.count()
+
+
+def test_listing_survives_a_stop_between_its_renames(spark):
+    path = f"{work_dir(spark, 'swap')}/listing"
+    names = spark.createDataFrame([("job_7",)], "name string")
+    names.write.parquet(f"{path}.next-1")
+    names.where("false").write.parquet(f"{path}.previous-1")
+    export_sink.settle_listing(spark, path)
+    export_sink.settle_listing(spark, path)
+    assert [r.name for r in spark.read.parquet(path).collect()] == ["job_7"]
+
+
+def test_report_split_counts_what_it_wrote(spark, sf0001):
+    out = work_dir(spark, "split")
+    for _ in range(2):
+        rows = eq.split_report_by_key(spark, sf0001, out)
+    counts = spark.read.parquet(f"{out}-counts").collect()
+    assert [(c.n_lines, c.n_keys) for c in counts] == [(rows.count(), rows.select("key").distinct().count())] * 2

@@ -147,6 +147,16 @@ def boundary_matches(runs: DataFrame, samples: DataFrame, excluded: DataFrame) -
     return match_boundary_samples(r, s)
 
 
+# The order of the report's rows: the run's key as text, then the sample.
+REPORT_ORDER = ["sort_key", "sample_start", "key", "payload"]
+
+
+def report_rows(runs: DataFrame, samples: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The flagship report's rows in no order, with the columns that order them."""
+    matches = format_usage_records(boundary_matches(runs, samples, excluded))
+    return matches.select(run_sort_key().alias("sort_key"), *REPORT_ORDER[1:])
+
+
 def boundary_usage_report(runs: DataFrame, samples: DataFrame, excluded: DataFrame) -> DataFrame:
     """Flagship report: ``position, sort_key, key, payload`` in run-key text order.
 
@@ -154,12 +164,8 @@ def boundary_usage_report(runs: DataFrame, samples: DataFrame, excluded: DataFra
     sample_start, key and payload, and numbered from 1. A sample matching two
     runs appears twice.
     """
-    matches = format_usage_records(boundary_matches(runs, samples, excluded))
-    rows = matches.select(
-        run_sort_key().alias("sort_key"), "sample_start", "key", "payload"
-    )
-    order = [F.col("sort_key"), F.col("sample_start"), F.col("key"), F.col("payload")]
-    return number_rows(rows, order).select("position", "sort_key", "key", "payload")
+    rows = report_rows(runs, samples, excluded)
+    return number_rows(rows, [F.col(c) for c in REPORT_ORDER]).select("position", "sort_key", "key", "payload")
 
 
 def sort_by_run_key(runs: DataFrame, samples: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import before_first, between_first_and_second
-from ..operators import boundary, exports, runs
+from ..operators import boundary, exports
+from ..operators.overlap import written_once
 from ..session import path_exists, work_dir
 from ..sinks import exports as export_sink
 from ..sinks import text as text_sink
@@ -118,26 +119,42 @@ def count_keys(spark: SparkSession, folder: str) -> DataFrame:
     return exports.count_keys(boundary.format_usage_records(matches))
 
 
+def report_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship report without positions, written once: the per-key sort reads it twice."""
+    rows = boundary.report_rows(
+        run_intervals(spark, folder), usage_samples(spark, folder), exclusions(spark, folder)
+    )
+    return written_once(rows)
+
+
 def split_report_by_key(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """One output per record key holding its payloads in report order."""
+    """One output per record key holding its payloads in report order.
+
+    The lines and keys written are added, with the time, to the table
+    ``<out_dir>-counts``.
+    """
     out_dir = out_dir or work_dir(spark, "report-by-key")
-    report = boundary_usage_report(spark, folder)
-    lines = report.select("position", F.concat("key", F.lit("|"), "payload").alias("line"))
+    lines = report_rows(spark, folder).withColumn("line", F.concat("key", F.lit("|"), "payload"))
+    # As a reader of the report's text would see them.
     parsed = lines.select(
-        "position",
+        "sort_key",
+        "sample_start",
         before_first("line", "|").alias("key"),
         between_first_and_second("line", "|").alias("payload"),
     )
-    text_sink.split_by_key(parsed, out_dir, "key", "payload", [F.col("position")])
+    order = [F.col(c) for c in boundary.REPORT_ORDER if c != "key"]
+    text_sink.split_by_key(parsed, out_dir, "key", "payload", order)
+    counts = exports.count_keys(parsed).withColumn("written_at", F.current_timestamp())
+    counts.write.mode("append").parquet(f"{out_dir}-counts")
     return text_sink.read_split(spark, out_dir, "key")
 
 
 def split_by_key(spark: SparkSession, folder: str, out_dir: str | None = None, mode: str = "overwrite") -> DataFrame:
     """One output per job (the key's text before its first '-'), payloads in report order."""
     out_dir = out_dir or work_dir(spark, "report-by-job")
-    report = boundary_usage_report(spark, folder)
-    keyed = report.select("position", before_first("key", "-").alias("job"), "payload")
-    text_sink.split_by_key(keyed, out_dir, "job", "payload", [F.col("position")], mode=mode)
+    keyed = report_rows(spark, folder).withColumn("job", before_first("key", "-"))
+    order = [F.col(c) for c in boundary.REPORT_ORDER]
+    text_sink.split_by_key(keyed, out_dir, "job", "payload", order, mode=mode)
     return text_sink.read_split(spark, out_dir, "job")
 
 
@@ -156,10 +173,6 @@ def pending_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return exports.pending_jobs(run_intervals(spark, folder), exports.scan_manifest(listing(spark, folder)))
 
 
-def distinct_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    return runs.distinct_jobs(run_intervals(spark, folder))
-
-
 def distinct_job_records(spark: SparkSession, folder: str, job: int | None = None) -> DataFrame:
     return exports.distinct_job_records(run_intervals(spark, folder), job)
 
@@ -213,7 +226,6 @@ __all__ = [
     "bundle_runs_by_job",
     "count_keys",
     "distinct_job_records",
-    "distinct_jobs",
     "events_to_runs",
     "export_jobs_in_batches",
     "export_pending_jobs",

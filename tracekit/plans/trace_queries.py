@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import boundary, events, runs, sketches
+from ..session import work_dir
 from ..sources import trace
-from ..sources.stored import stored_rows
+from ..sources.stored import read_stored, store_log, stored_rows
 from . import tables
 
 
@@ -51,12 +52,21 @@ def scan_task_usage(spark: SparkSession, folder: str) -> DataFrame:
     return usage_samples(spark, folder)
 
 
-def quarantine_event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return trace.quarantine_event_lines(tables.event_lines(spark, folder))
+def quarantine_event_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Event lines that run extraction cannot use, written with their reasons beside the usable ones."""
+    return rejected_lines(spark, tables.event_lines(spark, folder), "task_events", out_dir)
 
 
-def quarantine_usage_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return trace.quarantine_usage_lines(tables.usage_lines(spark, folder))
+def quarantine_usage_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Usage lines that the boundary job cannot use, written with their reasons beside the usable ones."""
+    return rejected_lines(spark, tables.usage_lines(spark, folder), "task_usage", out_dir)
+
+
+def rejected_lines(spark: SparkSession, lines: DataFrame, log: str, out_dir: str | None) -> DataFrame:
+    path = f"{out_dir or work_dir(spark, 'validated')}/{log}"
+    store_log(lines, path, log)
+    stored = read_stored(spark, path, log).where("kind = 'rejected'")
+    return stored.select("file_name", "line_no", "line", "reason")
 
 
 def validate_trace_files(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:

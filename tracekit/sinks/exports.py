@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ordering import number_rows
 from ..operators.exports import pending_records, scan_manifest
-from ..session import path_exists, rename_path, work_dir
+from ..session import list_child_names, path_exists, rename_path, work_dir
 from .text import read_split, split_by_key
 
 JOB_KEY = "job_id"
@@ -44,7 +44,9 @@ def complete_jobs(spark: SparkSession, records: DataFrame, out_dir: str) -> Data
     """Job ids whose output on disk already equals what ``records`` says it should hold."""
     if not path_exists(spark, out_dir):
         return records.select(JOB_KEY).where(F.lit(False))
-    on_disk = _fingerprint(read_job_outputs(spark, out_dir), "record")
+    # Sums do not depend on the lines' order, so they are read without numbering them.
+    lines = spark.read.schema(f"record string, {JOB_KEY} bigint").option("lineSep", "\n").text(out_dir)
+    on_disk = _fingerprint(lines, "record")
     wanted = _fingerprint(records, "record")
     same = ["__n", "__bytes", "__hash"]
     return wanted.join(on_disk, [JOB_KEY, *same], "inner").select(JOB_KEY)
@@ -76,7 +78,8 @@ def write_listing(names: DataFrame, listing_path: str) -> None:
 
     The new listing is written beside the old one first; only when that write
     has finished is the old listing moved aside and the new one renamed into
-    place, so a failure at any point leaves a complete listing.
+    place. A run that stops between the two leaves the new listing beside its
+    place, where ``settle_listing`` finds it.
     """
     spark = names.sparkSession
     staged = f"{listing_path}.next-{_token()}"
@@ -86,6 +89,18 @@ def write_listing(names: DataFrame, listing_path: str) -> None:
     rename_path(spark, staged, listing_path)
 
 
+def settle_listing(spark: SparkSession, listing_path: str) -> None:
+    """Finish a listing's replacement that an earlier run left between its two renames."""
+    if path_exists(spark, listing_path):
+        return
+    folder, _, name = listing_path.rpartition("/")
+    for other in list_child_names(spark, folder or "."):
+        staged = f"{folder}/{other}" if folder else other
+        if other.startswith(f"{name}.next-") and path_exists(spark, f"{staged}/_SUCCESS"):
+            rename_path(spark, staged, listing_path)
+            return
+
+
 def refresh_export_listing(
     spark: SparkSession, runs: DataFrame, listing_path: str, out_dir: str
 ) -> DataFrame:
@@ -94,6 +109,7 @@ def refresh_export_listing(
     The listing is replaced only after every output is complete; if the
     export fails the old listing stays as it was.
     """
+    settle_listing(spark, listing_path)
     listing = spark.read.parquet(listing_path)
     exported = export_pending_jobs(spark, runs, listing, out_dir)
     ids = scan_manifest(listing).unionByName(exported).distinct()
@@ -118,6 +134,7 @@ def export_jobs_in_batches(
     are written its names are appended to the listing; a restart therefore
     resumes with the jobs still pending. Returns ``(job_id, batch, n_records)``.
     """
+    settle_listing(spark, listing_path)
     listing = spark.read.parquet(listing_path)
     records = pending_records(runs, scan_manifest(listing))
     jobs = number_rows(records.select(JOB_KEY).distinct(), [F.col(JOB_KEY)], "__rank")
