@@ -18,37 +18,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekit.llm import flat
-from tracekit.llm.rows import map_texts
+from tracekit.llm.rows import map_texts, stage
 
 # Words are made of digits, letters and whatever is not ASCII.
 NOT_WORDS = flat.between_words(*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80))
 SEGMENT = 256
-BLOCK_BYTES = 32_000_000
+# Test text searched for at once, and how many such blocks a task holds at most.
+BLOCK_BYTES = 8_000_000
+BLOCKS_AT_ONCE = 4
+SHIFT_BITS = 22
 
 
 @dataclass
 class Windows:
-    """All test windows of one length, with their shift table and buckets."""
+    """All test windows of one length, with their shift table and buckets.
+
+    ``words`` holds the items' words one after the other, ``starts`` where each window begins in it.
+    """
 
     words: np.ndarray
+    starts: np.ndarray
     items: np.ndarray
+    length: int
 
     def __post_init__(self):
-        count, length = self.words.shape
+        length = self.length
         self.block = min(2, length)
-        self.bits = np.uint64(64 - max(10, int(count * length).bit_length() + 3))
-        blocks = block_hashes(self.words.ravel(), self.block)
-        ends = np.arange(count) * length
-        self.shift = np.full(1 << (64 - int(self.bits)), length - self.block + 1, np.int64)
-        for k in range(length - self.block + 1):
-            np.minimum.at(self.shift, blocks[ends + k + self.block - 1] >> self.bits, length - self.block - k)
-        suffix = blocks[ends + length - 1]
+        self.bits = np.uint64(64 - min(SHIFT_BITS, max(10, len(self.words).bit_length() + 3)))
+        blocks = block_hashes(self.words, self.block)
+        self.shift = np.full(1 << (64 - int(self.bits)), length - self.block + 1, np.uint8)
+        for k in range(length - self.block, -1, -1):
+            # From the longest shift to the shortest, so that the shortest stays.
+            self.shift[blocks[self.starts + length - 1 - k] >> self.bits] = k
+        suffix = blocks[self.starts + length - 1]
         order = np.argsort(suffix, kind="stable")
-        self.words, self.items, self.suffix = self.words[order], self.items[order], suffix[order]
+        self.starts, self.items, self.suffix = self.starts[order], self.items[order], suffix[order]
 
     def search(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence: the text's word that ends it, and the test window."""
-        length = self.words.shape[1]
+        length = self.length
         blocks = block_hashes(words, self.block)
         room = np.maximum(np.diff(first) - length + 1, 0)
         parts = -(-room // SEGMENT)
@@ -57,7 +65,7 @@ class Windows:
         stop = np.minimum(at + SEGMENT, np.repeat(first[1:], parts))
         seen = [np.zeros(0, np.int64)]
         while len(at):
-            ahead = self.shift[blocks[at] >> self.bits]
+            ahead = self.shift[blocks[at] >> self.bits].astype(np.int64)
             seen.append(at[ahead == 0])
             at = at + np.maximum(ahead, 1)
             more = at < stop
@@ -68,7 +76,7 @@ class Windows:
         ends = np.repeat(ends, size)
         window = np.repeat(low - np.cumsum(size) + size, size) + np.arange(len(ends))
         for k in range(length):
-            same = words[ends - k] == self.words[window, length - 1 - k]
+            same = words[ends - k] == self.words[self.starts[window] + length - 1 - k]
             ends, window = ends[same], window[same]
         return ends, window
 
@@ -91,7 +99,7 @@ def test_windows(texts: pa.Array, items: np.ndarray, size: int) -> list[Windows]
         mine = count >= size if length == size else count == length
         windows = np.where(mine, count - length + 1, 0)
         begin = np.repeat(first[:-1] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-        found.append(Windows(words[begin[:, None] + np.arange(length)], np.repeat(items, windows)))
+        found.append(Windows(words, begin, np.repeat(items, windows), int(length)))
     return found
 
 
@@ -107,7 +115,7 @@ def mark(part: pa.RecordBatch, tests: list[Windows]) -> dict:
     pairs = []
     for windows in tests:
         ends, window = windows.search(words, first)
-        np.add.at(edge, ends - windows.words.shape[1] + 1, 1)
+        np.add.at(edge, ends - windows.length + 1, 1)
         np.add.at(edge, ends + 1, -1)
         pairs.append(np.stack([np.searchsorted(first, ends, "right") - 1, windows.items[window]]))
     hit = np.cumsum(edge[:-1]) > 0
@@ -133,8 +141,10 @@ def find_test_passages(documents: DataFrame, benchmark: DataFrame, size: int = 1
     ``benchmark`` has ``item_id`` and ``text``. Returns the columns of ``documents`` with
     ``n_words``, ``n_hit`` (words inside windows), ``hits`` (their runs, by word position) and
     ``items`` (distinct ids); columns of these names are replaced. A null or empty text has no
-    words; items without words or id are not searched for. The test set is shipped to the tasks
-    in blocks of bounded size, and each document passes all blocks.
+    words; items without words or id are not searched for, and items that repeat count once. Texts of any length are
+    searched whole, repeated rows alike, and an empty table gives no rows. The test set is shipped to the tasks in
+    blocks of bounded size, and each document passes all blocks; after every few of them the documents are
+    written, so that a task never holds more.
     """
     benchmark = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -152,6 +162,8 @@ def find_test_passages(documents: DataFrame, benchmark: DataFrame, size: int = 1
         tests = test_windows(texts, rows["item_id"].to_numpy().astype(np.int64), size)
         shipped = documents.sparkSession.sparkContext.broadcast(tests)
         found = map_texts(found, lambda part, s=shipped: mark(part, s.value), others, made)
+        if (block + 1) % BLOCKS_AT_ONCE == 0 and block + 1 < blocks:
+            found = stage(documents.sparkSession, found, "searched")
     return found.withColumn("items", F.array_distinct("items"))
 
 

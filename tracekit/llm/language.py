@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,28 +27,34 @@ DISCOUNT = 0.75
 SPACE = 32
 
 
-def letter_codes() -> np.ndarray:
-    """For every character the code of its lower-case letter, or a space if it is none.
+@cache
+def letter_codes() -> tuple[np.ndarray, np.ndarray]:
+    """For every character the code of its lower-case letter, or a space if it is none, and whether it is a letter.
 
-    Codes have 16 bits; letters beyond those share their lowest bits with others.
+    Marks have codes too, but are no letters by themselves. Codes have 16 bits; letters beyond those share
+    their lowest bits with others, but never with the space.
     """
     codes = np.full(sys.maxunicode + 1, SPACE, np.uint16)
+    real = np.zeros(sys.maxunicode + 1, bool)
     for c in range(sys.maxunicode + 1):
-        if unicodedata.category(chr(c))[0] in "LM":
-            codes[c] = ord(chr(c).lower()[0]) & 0xFFFF or 1
-    return codes
-
-
-_codes: list[np.ndarray] = []
+        if (kind := unicodedata.category(chr(c))[0]) in "LM":
+            code = ord(chr(c).lower()[0]) & 0xFFFF
+            codes[c] = 1 if code in (0, SPACE) else code
+            real[c] = kind == "L"
+    return codes, real
 
 
 def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes of all texts with single spaces between words, and where every text begins."""
-    if not _codes:
-        _codes.append(letter_codes())
+    table, real = letter_codes()
     data, at = flat.flat(texts)
-    codes = _codes[0][np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
+    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    codes = table[characters]
     at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[at]
+    # Marks without any letter are no text in a language.
+    bare = (flat.sums_of(codes != SPACE, at) > 0) & (flat.sums_of(real[characters], at) == 0)
+    for k in np.flatnonzero(bare):
+        codes[at[k] : at[k + 1]] = SPACE
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] != SPACE) | (codes[:-1] != SPACE)
     keep[at[:-1][np.diff(at) > 0]] = codes[at[:-1][np.diff(at) > 0]] != SPACE
@@ -202,7 +209,9 @@ def fit(documents: DataFrame, label: str = "lang", most: int = 500) -> Models:
 def identify(documents: DataFrame, models: Models, keep: list[str]) -> DataFrame:
     """Columns ``keep`` with ``lang_pred``, ``score`` (0 to 1) and ``accepted``.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0. Of languages that fit a text equally, the first
+    by name is taken. Texts of any length are read whole, repeated rows are judged alike, and an empty table gives
+    no rows. Columns of the made names are replaced.
     """
     return map_texts(documents, models.predict, keep, "lang_pred string, score double, accepted boolean")
 

@@ -41,6 +41,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     starts, ends, words_at = flat.runs(~flat.WHITE[data], at)
     words = flat.span_hashes(sums, starts, ends)
     again = words[1:] == words[:-1]
+    # The first word of a text repeats nothing, whatever text came before.
+    again[words_at[(words_at > 0) & (words_at < len(words))] - 1] = False
     words %= np.uint64(BUCKETS)
     words[1:][again] = REPEATED
     letters = np.flatnonzero((data & 0xC0) != 0x80)
@@ -68,6 +70,13 @@ class SubwordModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.offset, -30, 30)))
 
 
+def buckets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different buckets of one text, and the share of its features in each."""
+    words, _, pieces, _ = features(text)
+    ids, times = np.unique(np.concatenate([words, pieces]), return_counts=True)
+    return ids, times / max(1, times.sum())
+
+
 def train(
     texts: pa.Array, labels: np.ndarray, shares: dict[int, float], epochs: int = 3, rate: float = 0.2, seed: int = 7
 ) -> SubwordModel:
@@ -80,14 +89,16 @@ def train(
     labels = np.asarray(labels, np.int64)
     vectors = random.normal(0, 1 / SIZE, (BUCKETS, SIZE))
     layer, offset = random.normal(0, 0.5, (SIZE, 2)), np.zeros(2)
-    documents = []
+    # Each document's buckets are formed twice, so that only those in use are ever held for all documents.
+    holders = np.zeros(BUCKETS, np.int32)
     for k in range(len(texts)):
-        words, _, pieces, _ = features(texts.slice(k, 1))
-        ids, times = np.unique(np.concatenate([words, pieces]), return_counts=True)
-        documents.append((ids, times / max(1, times.sum())))
-    used = np.bincount(np.concatenate([ids for ids, _ in documents]), minlength=BUCKETS) >= LEAST_DOCUMENTS
+        holders[buckets(texts.slice(k, 1))[0]] += 1
+    used = holders >= LEAST_DOCUMENTS
     vectors[~used] = 0
-    documents = [(ids[used[ids]], weight[used[ids]]) for ids, weight in documents]
+    documents = []
+    for k in range(len(texts)):
+        ids, weight = buckets(texts.slice(k, 1))
+        documents.append((ids[used[ids]].astype(np.int32), weight[used[ids]].astype(np.float32)))
     steps, done = epochs * len(documents), 0
     for _ in range(epochs):
         for k in random.permutation(len(documents)):
