@@ -8,7 +8,7 @@ are compared by hash first:
 * a context that occurs twice is repeated as a whole,
 * a smallest hash seen in one context only, and at one place there, has no repeated window,
 * only different contexts that share their smallest hash, and contexts that hold it at
-  several places, need a search.
+  several places, need a search. Where too many share it, they are thinned out first.
 
 The search builds a Burrows-Wheeler transform of those contexts and expands intervals
 by backward extension, breadth first. Step by step that gives the common prefixes of
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekit.llm import flat
+from tracekit.llm.crowds import thin_out
 from tracekit.llm.rows import map_texts, row_key, stage
 
 GRAM = 64
@@ -138,30 +139,23 @@ def parted(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return order, cut
 
 
-def repeated_windows(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """At which bytes a window begins that occurs twice or more, and which windows stand for their equals.
-
-    Windows do not cross texts. Of equal windows one stands for all; a window
-    that occurs once stands for itself.
-    """
+def repeated_windows(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """At which bytes a window begins that occurs twice or more. Windows do not cross texts."""
     order, cut = parted(np.append(data.astype(np.int16) + 1, np.int16(0)), length)
     left = np.repeat(at[1:], np.diff(at)) - np.arange(len(data))
-    real = order[np.append(left >= length, False)[order]]
-    group = (np.cumsum(cut[:-1]) - 1)[np.append(left >= length, False)[order]]
-    repeated, stands = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    repeated[real] = np.bincount(group)[group] > 1 if len(group) else False
-    stands[real[np.flatnonzero(np.diff(group, prepend=-1))]] = True
-    return repeated, stands
+    whole = np.append(left >= length, False)[order]
+    group = (np.cumsum(cut[:-1]) - 1)[whole]
+    repeated = np.zeros(len(data), bool)
+    if len(group):
+        repeated[order[whole]] = np.bincount(group)[group] > 1
+    return repeated
 
 
 def search(pieces: DataFrame, length: int) -> DataFrame:
     """Repeated windows among pieces of text, compared lot by lot.
 
-    ``pieces`` come sorted by ``lot`` and hold ``row``, ``first`` (where the piece begins),
-    ``bytes``, and ``divided``: whether other lots may hold an equal window. Returns runs
-    of window starts, ``first`` to ``last``, with ``window`` null where they are repeated. For
-    divided pieces the windows that stand for their equals follow with their hash in
-    ``window``, to be compared across lots.
+    ``pieces`` come sorted by ``lot`` and hold ``row``, ``first`` (where the piece begins) and
+    ``bytes``. Returns runs of window starts, ``first`` to ``last``.
     """
     kind = pieces.schema["row"].dataType.simpleString()
 
@@ -185,21 +179,13 @@ def search(pieces: DataFrame, length: int) -> DataFrame:
     def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for part in table.combine_chunks().to_batches():
             data, at = flat.flat(part.column("bytes"))
-            repeated, stands = repeated_windows(data, at, length)
-            starts, ends, of = flat.runs(repeated, at)
-            yield named(part, at, flat.owners(of), starts, ends - 1, pa.nulls(len(starts), pa.int64()))
-            begin = np.flatnonzero(stands & np.repeat(part.column("divided").to_numpy(False), np.diff(at)))
-            if len(begin):
-                text = np.searchsorted(at, begin, "right") - 1
-                hashes = flat.span_hashes(flat.prefix_sums(data), begin, begin + length)
-                yield named(part, at, text, begin, begin, pa.array(hashes.view(np.int64)))
+            starts, ends, of = flat.runs(repeated_windows(data, at, length), at)
+            text = flat.owners(of)
+            shift = part.column("first").to_numpy()[text] - at[text]
+            fields = [part.column("row").take(pa.array(text)), pa.array(starts + shift), pa.array(ends - 1 + shift)]
+            yield pa.RecordBatch.from_arrays(fields, ["row", "first", "last"])
 
-    def named(part, at, text, first, last, window) -> pa.RecordBatch:
-        shift = part.column("first").to_numpy()[text] - at[text]
-        fields = [part.column("row").take(pa.array(text)), pa.array(first + shift), pa.array(last + shift), window]
-        return pa.RecordBatch.from_arrays(fields, ["row", "first", "last", "window"])
-
-    return pieces.mapInArrow(run, f"row {kind}, first long, last long, window long")
+    return pieces.mapInArrow(run, f"row {kind}, first long, last long")
 
 
 def cut_out(part: pa.RecordBatch, length: int) -> dict:
@@ -210,9 +196,9 @@ def cut_out(part: pa.RecordBatch, length: int) -> dict:
     begin = np.repeat(at[:-1], np.diff(wanted.offsets.to_numpy())) + first
     pieces = [data[a:b].tobytes() for a, b in zip(begin, begin + last - first + length, strict=True)]
     inner = wanted.flatten()
-    fields = [inner.field("lot"), inner.field("divided"), inner.field("first"), pa.array(pieces, pa.binary())]
+    fields = [inner.field("lot"), inner.field("crowded"), inner.field("first"), pa.array(pieces, pa.binary())]
     offsets = pa.array((wanted.offsets.to_numpy() - wanted.offsets[0].as_py()).astype(np.int32))
-    cut = pa.StructArray.from_arrays(fields, ["lot", "divided", "first", "bytes"])
+    cut = pa.StructArray.from_arrays(fields, ["lot", "crowded", "first", "bytes"])
     return {"pieces": pa.ListArray.from_arrays(offsets, cut)}
 
 
@@ -232,28 +218,22 @@ def repeated_spans(spark: SparkSession, documents: DataFrame, length: int) -> Da
     whole = whole.select("row", "first", "last")
 
     shared = different.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("size").alias("bytes"), F.max("turns").alias("turns"))
-    shared = shared.where("kinds > 1 or turns > 0").select("anchor", F.greatest(F.ceil(2 * F.col("bytes") / SEARCH_BYTES - 1), F.lit(1)).alias("lots"))
+    shared = shared.where("kinds > 1 or turns > 0").select("anchor", (F.col("bytes") > SEARCH_BYTES).alias("crowded"))
     wanted = different.join(shared, "anchor").select(
-        "one.row",
-        F.struct(
-            F.xxhash64("anchor", F.pmod("context", "lots")).alias("lot"),
-            (F.col("lots") > 1).alias("divided"),
-            "one.first",
-            "one.last",
-        ).alias("wanted"),
+        "one.row", F.struct(F.col("anchor").alias("lot"), "crowded", "one.first", "one.last").alias("wanted")
     )
     wanted = wanted.groupBy("row").agg(F.collect_list("wanted").alias("wanted"))
     pieces = map_texts(
         keyed.join(wanted, "row"),
         lambda part: cut_out(part, length),
         ["row"],
-        "pieces array<struct<lot: long, divided: boolean, first: long, bytes: binary>>",
-    ).select("row", F.inline("pieces"))
+        "pieces array<struct<lot: long, crowded: boolean, first: long, bytes: binary>>",
+    )
+    pieces = stage(spark, pieces.select("row", F.inline("pieces")), "pieces")
+    known, thinned = thin_out(spark, pieces.where("crowded").select("row", "first", "bytes"), length, GRAM, SEARCH_BYTES)
+    pieces = pieces.where("not crowded").select("row", "lot", "first", "bytes").union(thinned)
     inside = stage(spark, search(pieces.repartition("lot").sortWithinPartitions("lot"), length), "windows")
-    across = inside.where("window is not null")
-    again = across.groupBy("window").count().where("count > 1")
-    spans = whole.union(inside.where("window is null").drop("window"))
-    return spans.union(across.join(again, "window").select("row", "first", "last"))
+    return whole.union(inside).union(known)
 
 
 def without_repeats(
