@@ -2,7 +2,7 @@
 
 All windows of such a crowd hold the same gram, their anchor. Windows that are equal hold it at the
 same distance from their start, and so share everything that all windows within a range of distances
-have in common. Contexts are therefore halved by distance, round by round. Pieces meet only if their common part
+have in common. Contexts are therefore divided by distance, round by round. Pieces meet only if their common part
 is equal, equal pieces become one, and a piece that meets no other is dropped. What remains soon fits one search.
 Every context has a handful of pieces per round, however many others surround the same string.
 """
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tracekit.llm import flat
 from tracekit.llm.rows import stage
 
+# Three rounds tell single windows of 400 bytes apart.
+PARTS = 8
 PIECE = "anchor long, low int, high int, first long, depth int, bytes binary, key binary, equal binary"
 
 
@@ -55,13 +57,14 @@ def aligned(first: int, data: np.ndarray, length: int, gram: int) -> Iterator[di
         }
 
 
-def halves(piece: dict, length: int) -> Iterator[dict]:
-    """The piece's windows in the lower and the upper half of its range of anchor distances."""
-    low, high, depth, data = piece["low"], piece["high"], piece["depth"], piece["bytes"]
-    middle = (low + high) // 2
-    for low, high in ((low, middle), (middle + 1, high)):
+def divided(piece: dict, length: int) -> Iterator[dict]:
+    """The piece's windows, parted by their distance from the anchor into ``PARTS`` ranges."""
+    depth, data = piece["depth"], piece["bytes"]
+    step = -(-(piece["high"] - piece["low"] + 1) // PARTS)
+    for low in range(piece["low"], piece["high"] + 1, step):
+        high = min(low + step - 1, piece["high"])
         most, least = min(high, depth), max(low, depth - (len(data) - length))
-        if least > most or low > high:
+        if least > most:
             continue
         own = data[depth - most : depth - least + length]
         name = f"{piece['anchor']} {low} {high} ".encode()
@@ -108,16 +111,16 @@ def thin_out(
     pieces = pieces.where("anchor is not null").drop("key", "equal")
     left = None
     while not pieces.isEmpty():
-        halved = stage(spark, each(pieces, lambda p: halves(p, length), "bytes"), "halves")
+        parts = stage(spark, each(pieces, lambda p: divided(p, length), "bytes"), "parts")
         size = F.octet_length("bytes")
         last = F.col("first") + size - length
-        kinds = halved.groupBy("key", "equal").agg(F.count("*").alias("times"), F.min(F.struct("row", "first")).alias("one"), F.max(size).alias("size"))
+        kinds = parts.groupBy("key", "equal").agg(F.count("*").alias("times"), F.min(F.struct("row", "first")).alias("one"), F.max(size).alias("size"))
         kinds = stage(spark, kinds, "kinds")
-        same = halved.join(kinds.where("times > 1").select("equal"), "equal").select("row", "first", last.alias("last"))
+        same = parts.join(kinds.where("times > 1").select("equal"), "equal").select("row", "first", last.alias("last"))
         found = found.union(same)
         crowd = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("size").alias("all")).where("kinds > 1")
         one = kinds.select("equal", "one")
-        rest = halved.join(crowd, "key").join(one, "equal").where(F.struct("row", "first").eqNullSafe(F.col("one")))
+        rest = parts.join(crowd, "key").join(one, "equal").where(F.struct("row", "first").eqNullSafe(F.col("one")))
         rest = stage(spark, rest.drop("equal", "one", "kinds"), "rest")
         small = rest.where(F.col("all") <= most).select("row", F.xxhash64("key").alias("lot"), "first", "bytes")
         left = small if left is None else left.union(small)
