@@ -1,6 +1,6 @@
 """Column expressions and ordering helpers shared by the jobs."""
 
-from .ordering import broadcast_if_small, number_rows, number_sorted_partitions, number_within
+from .ordering import broadcast_if_small, number_rows, number_within
 from .text import (
     DECIMAL_INTEGER,
     DECIMAL_NUMBER,
@@ -30,7 +30,6 @@ __all__ = [
     "is_long",
     "join_fields",
     "number_rows",
-    "number_sorted_partitions",
     "number_within",
     "split_fields",
     "strict_long",

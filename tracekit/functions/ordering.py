@@ -40,15 +40,6 @@ def number_rows(
     return _number_sorted(ordered, name)
 
 
-def number_sorted_partitions(df: DataFrame, name: str = "position") -> DataFrame:
-    """Number rows of a DataFrame whose partitions are already fixed and ordered.
-
-    Use on data read from storage or checkpointed; rows are numbered by
-    partition index, then by their order inside the partition.
-    """
-    return _number_sorted(df, name)
-
-
 def _number_sorted(ordered: DataFrame, name: str) -> DataFrame:
     tagged = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(
         _MID, F.monotonically_increasing_id()

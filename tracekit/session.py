@@ -80,12 +80,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not rename {src} to {dst}")
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job created earlier in the same run."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
-
 def list_child_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)
