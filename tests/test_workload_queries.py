@@ -5,14 +5,15 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tracekit.operators import classes, overlap, runs
+from tracekit.operators import classes, evictions, neighbours, overlap, runs
 from tracekit.plans import workload_queries as q
 from tracekit.plans import workload_sql as sql
 
-from .oracle import assert_same
+from .oracle import assert_same, duck
 
 CASES = [
     (q.run_usage_vs_request, sql.RUN_USAGE_VS_REQUEST_SQL),
@@ -21,6 +22,7 @@ CASES = [
     (q.boundary_usage_deltas, sql.BOUNDARY_USAGE_DELTAS_SQL),
     (q.machine_usage_by_hour, sql.MACHINE_USAGE_BY_HOUR_SQL),
     (q.lost_work_by_job, sql.LOST_WORK_BY_JOB_SQL),
+    (q.find_eviction_causes, sql.FIND_EVICTION_CAUSES_SQL),
 ]
 
 
@@ -82,3 +84,47 @@ def test_peak_does_not_depend_on_slices(spark, width):
     frame = spark.createDataFrame(table, "job_id long, run_start long, run_end long")
     got = {tuple(r) for r in runs.peak_open_runs(frame, width).collect()}
     assert got == {(1, 2, 5), (2, 0, None), (3, 3, 8)}
+
+
+@pytest.mark.parametrize("width", [1, 4, 1000])
+def test_causes_of_crowded_evictions_do_not_depend_on_slices(spark, width):
+    """Few tasks, times and priorities on two machines, so that ties and a task's own schedules are common."""
+    rng = np.random.default_rng(5)
+    rows = {tuple(int(v) for v in (*rng.integers(1, [4, 3, 3, 25, 5]), rng.integers(1, 3))) for _ in range(300)}
+    events = [(j, t, "" if m == 3 else f"m{m}", at, str(p), str(k)) for j, t, m, at, p, k in rows]
+    events += [(1, 1, "", 9, "1", "2"), (2, 1, "", 8, "4", "1"), (1, 1, "m1", 9, "high", "2"), (1, 1, "m1", 0, "1", "2")]
+    frame = spark.createDataFrame(events, "job_id long, task_index long, machine_id string, event_time long, priority string, event_type string")
+    want = set()
+    for j, t, m, at, p, k in events:
+        if k != "2" or p == "high" or at == 0:
+            continue
+        causes = [
+            (-s[3], -int(s[4]), s[0], s[1])
+            for s in events
+            if s[5] == "1" and s[2] == m != "" and int(s[4]) > int(p) and 0 < s[3] <= at and s[:2] != (j, t)
+        ]
+        best = min(causes, default=None)
+        want.add((j, t, m, at, int(p), *((best[2], best[3], -best[1], -best[0]) if best else (None,) * 4)))
+    got = [tuple(r) for r in evictions.eviction_causes(frame, width).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_long_samples_meet_all_neighbours_once(spark):
+    rows = [(1, 0, 0, 10, 1.0), (1, 1, 5, 15, 2.0), (2, 0, 0, 100, 4.0), (2, 1, 20, 90, 8.0), (2, 1, 95, 105, None), (1, 0, 200, 210, 1.0)]
+    rows = [(j, t, a, b, "m", rate, 1.0, k) for k, (j, t, a, b, rate) in enumerate(rows)]
+    schema = "job_id long, task_index long, sample_start long, sample_end long, machine_id string, cpu_rate double, cpi double, line_hash long"
+    got = {r.line_hash: r.load for r in neighbours.neighbour_loads(spark.createDataFrame(rows, schema), 10).collect()}
+    want = {}
+    for j, t, a, b, _, _, _, k in rows:
+        shared = [(r[5] or 0) * max(0, min(b, r[3]) - max(a, r[2])) for r in rows if r[:2] != (j, t)]
+        want[k] = pytest.approx(sum(shared) / (b - a))
+    assert got == want
+
+
+def test_slowdown_equals_all_pairs(spark, sf001, odd):
+    """Means are compared by difference: some lie just where rounding to nine places turns."""
+    for folder in (sf001, odd):
+        got = q.slowdown_by_neighbours(spark, folder).toPandas().sort_values("job_id", ignore_index=True)
+        want = duck(folder, sql.SLOWDOWN_BY_NEIGHBOURS_SQL).sort_values("job_id", ignore_index=True)
+        assert len(got) > 50 and (got.mean_load > 0).any()
+        pd.testing.assert_frame_equal(got, want, rtol=1e-9, atol=1e-12)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.ordering import broadcast_if_small
 from ..operators import windows
 from ..session import work_dir
+from ..sinks.cells import write_region_files
 from ..sinks.text import write_stamped_result as write_stamped
 from ..sources import series as series_source
 from . import tables
@@ -181,3 +182,19 @@ def cell_average_default(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.avg("value").alias("avg_value"),
     )
+
+
+# --- from series to cells ----------------------------------------------------
+
+
+def bulk_load_series_cells(
+    spark: SparkSession, folder: str, out_dir: str | None = None, regions: int = 6
+) -> DataFrame:
+    """Write stored series as region files, the cells that the cell window jobs read, and read them back.
+
+    The cells lie at ``out_dir``/wide_cells.parquet, so every cell job runs on ``out_dir`` as its folder.
+    """
+    out_dir = out_dir or work_dir(spark, "region-files")
+    path = tables.table_path(out_dir, tables.WIDE_CELLS)
+    write_region_files(points(spark, folder), path, DATA_FAMILY, DATA_QUALIFIER, regions)
+    return cells(spark, out_dir).select("table_name", "row_key", "region", F.col("value").cast("double").alias("value"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import boundary, classes, events, overlap, runs, waits
+from ..operators import boundary, classes, events, evictions, neighbours, overlap, runs, waits
 from ..schemas import FINISH, RUN_END_TYPES, SCHEDULE, UPDATE_PENDING, UPDATE_RUNNING
 from .trace_queries import exclusions, projected_events, run_intervals, usage_samples
 
@@ -57,3 +57,13 @@ def lost_work_by_job(spark: SparkSession, folder: str) -> DataFrame:
     )
     attempts = events.paired_events(without_updates, [SCHEDULE], RUN_END_TYPES)
     return overlap.lost_work_by_job(attempts, usage_samples(spark, folder), FINISH)
+
+
+def find_eviction_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each eviction the more important task that most likely took its place on the machine."""
+    return evictions.eviction_causes(projected_events(spark, folder))
+
+
+def slowdown_by_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs whose tasks need more cycles per instruction the busier their machines' other tasks are."""
+    return neighbours.slowdown_by_neighbours(usage_samples(spark, folder))

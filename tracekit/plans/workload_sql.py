@@ -120,3 +120,42 @@ used AS (
 SELECT job_id, count(*) AS n_attempts, count(*) FILTER (lost) AS n_unfinished,
        coalesce(sum(hours), 0) AS cpu_hours, coalesce(sum(hours) FILTER (lost), 0) AS unfinished_cpu_hours
 FROM attempts LEFT JOIN used USING (attempt) GROUP BY job_id"""
+
+
+# Every more important schedule of another task on the machine before an eviction; the latest one is kept.
+FIND_EVICTION_CAUSES_SQL = f"""WITH{VALID_EVENTS_CTE},
+known AS (
+  SELECT * REPLACE (TRY_CAST(priority AS BIGINT) AS priority) FROM events
+  WHERE regexp_full_match(priority, '-?[0-9]+') AND TRY_CAST(priority AS BIGINT) IS NOT NULL
+    AND event_time NOT IN (0, 9223372036854775807)
+),
+evictions AS (
+  SELECT DISTINCT job_id, task_index, machine_id, event_time AS evicted_at, priority FROM known WHERE event_type = '2'
+)
+SELECT DISTINCT ON (e.job_id, e.task_index, e.machine_id, e.evicted_at, e.priority)
+       e.*, s.job_id AS by_job_id, s.task_index AS by_task_index, s.priority AS by_priority, s.event_time AS scheduled_at
+FROM evictions AS e LEFT JOIN known AS s
+  ON s.event_type = '1' AND s.machine_id = e.machine_id AND s.machine_id <> '' AND s.priority > e.priority
+ AND s.event_time <= e.evicted_at AND (s.job_id <> e.job_id OR s.task_index <> e.task_index)
+ORDER BY e.job_id, e.task_index, e.machine_id, e.evicted_at, e.priority,
+         s.event_time DESC, s.priority DESC, s.job_id, s.task_index"""
+
+# All pairs of samples of different tasks that share time on a machine.
+SLOWDOWN_BY_NEIGHBOURS_SQL = f"""WITH{DISTINCT_USAGE_CTE},
+samples AS (
+  SELECT row_number() OVER () AS id, job_id, task_index, machine_id, sample_start, sample_end,
+         {number('cpu_rate')} AS cpu, {number('cycles_per_instruction')} AS cpi
+  FROM once WHERE sample_end > sample_start AND machine_id <> ''
+),
+loads AS (
+  SELECT a.id, sum(b.cpu * (least(a.sample_end, b.sample_end) - greatest(a.sample_start, b.sample_start))
+                   / (a.sample_end - a.sample_start)) AS load
+  FROM samples AS a JOIN samples AS b USING (machine_id)
+  WHERE (a.job_id <> b.job_id OR a.task_index <> b.task_index)
+    AND greatest(a.sample_start, b.sample_start) < least(a.sample_end, b.sample_end)
+  GROUP BY a.id
+),
+measured AS (SELECT job_id, cpi, coalesce(load, 0) AS load FROM samples LEFT JOIN loads USING (id) WHERE cpi IS NOT NULL)
+SELECT job_id, count(*) AS n_samples, avg(cpi) AS mean_cpi, avg(load) AS mean_load,
+       CASE WHEN min(cpi) < max(cpi) AND min(load) < max(load) THEN corr(cpi, load) END AS correlation
+FROM measured GROUP BY job_id"""
