@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.runs import run_line
-from ..session import checkpoint_dir, path_exists
+from ..session import checkpoint_dir, mounted_path, path_exists
 from ..sources.lines import read_text_lines
+from .folders import fill_new_folders
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -82,7 +83,8 @@ def split_by_key(
     keys' outputs are kept; ``mode='append'`` adds to existing outputs.
     Rows are range-partitioned on the key and ``order`` into ``partitions``
     ranges (default: the session's shuffle partitions), so a large key spans
-    several tasks whose part files, in name order, keep the order.
+    several tasks whose part files, in name order, keep the order. If writing
+    stops, some keys may have part of their output; writing again replaces it.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be 'overwrite' or 'append'")
@@ -91,11 +93,19 @@ def split_by_key(
     # the cost of a per-key output is mostly its folder and file, not bytes.
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key), *order]
-    rows = (
-        df.repartitionByRange(parts, *sort)
-        .sortWithinPartitions(*sort)
-        .select(F.col(payload).alias("value"), F.col(key))
-    )
+    rows = df.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+    root = mounted_path(df.sparkSession, path) if mode == "overwrite" else None
+    if root:
+        checkpoint_dir(df.sparkSession)
+        # Null and empty keys share a folder.
+        name, line = F.nullif(F.col(key).cast("string"), F.lit("")), F.col(payload).cast("binary")
+        place = F.monotonically_increasing_id()
+        rows = rows.select(key, name.alias("__name"), line.alias("__line"), place.alias("__place"))
+        # What is left are rows of keys whose outputs must be replaced.
+        rows = fill_new_folders(rows, root, key).checkpoint(eager=True).sortWithinPartitions(key, "__place")
+        rows = rows.select(F.col("__line").cast("string").alias("value"), key)
+    else:
+        rows = rows.select(F.col(payload).alias("value"), key)
     writer = rows.write.mode(mode).partitionBy(key)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -104,7 +114,7 @@ def split_by_key(
 
 def read_split(spark: SparkSession, path: str, key: str, payload: str = "payload") -> DataFrame:
     """Read a per-key output back as ``(key, position, payload)``; keys stay text."""
-    lines = read_text_lines(spark, path, schema=f"value string, {key} string", group_by=[key])
+    lines = read_text_lines(spark, path, schema=f"value string, {key} string", group_by=[key], small_files=True)
     return lines.select(key, "position", F.col("line").alias(payload))
 
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
@@ -29,6 +31,7 @@ def read_text_lines(
     path: str,
     schema: str | None = None,
     group_by: list[str] | None = None,
+    small_files: bool = False,
 ) -> DataFrame:
     """Read text files as ``(file_name, line_no, line, position[, group columns])``.
 
@@ -36,7 +39,9 @@ def read_text_lines(
     all files taken in the order of their names (part files by number), restarting for each value of ``group_by``
     (for example the partition column of a partitioned text output). Pass a
     ``schema`` such as ``"value string, job string"`` to read partition columns
-    as text instead of letting Spark infer their type.
+    as text instead of letting Spark infer their type. With ``small_files`` the lines
+    are first gathered in few files of the checkpoint folder: opening many small
+    files costs more than their lines, and numbering reads them twice.
     """
     reader = spark.read
     if schema:
@@ -49,6 +54,9 @@ def read_text_lines(
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__mid"),
     )
+    if small_files:
+        checkpoint_dir(spark)
+        raw = raw.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint(eager=True)
     splits = raw.groupBy("file_name", "__block", *groups).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first")
     )
