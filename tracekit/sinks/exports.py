@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ordering import number_rows
 from ..operators.exports import pending_records, scan_manifest
-from ..session import list_child_names, path_exists, rename_path, work_dir
+from ..session import checkpoint_dir, list_child_names, path_exists, rename_path, work_dir
 from .text import read_split, split_by_key
 
 JOB_KEY = "job_id"
@@ -66,6 +66,7 @@ def export_pending_jobs(
     complete from an earlier run are detected and skipped; partial ones are
     replaced.
     """
+    checkpoint_dir(spark)
     records = pending_records(runs, scan_manifest(listing)).checkpoint(eager=True)
     done = complete_jobs(spark, records, out_dir)
     todo = records.join(done, JOB_KEY, "left_anti")
@@ -136,13 +137,17 @@ def export_jobs_in_batches(
     """
     settle_listing(spark, listing_path)
     listing = spark.read.parquet(listing_path)
-    records = pending_records(runs, scan_manifest(listing))
+    checkpoint_dir(spark)
+    records = pending_records(runs, scan_manifest(listing)).checkpoint(eager=True)
     jobs = number_rows(records.select(JOB_KEY).distinct(), [F.col(JOB_KEY)], "__rank")
     batches = jobs.select(
         JOB_KEY, (F.floor((F.col("__rank") - 1) / batch_size) + 1).cast("bigint").alias("batch")
     )
     stage_dir = work_dir(spark, "export-batches")
     batched = records.join(batches, JOB_KEY)
+    # In ranges, so that a batch is a file or a few and not one from every task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batched = batched.repartitionByRange(parts, "batch", JOB_KEY, "run_start")
     batched.write.partitionBy("batch").parquet(stage_dir)
     # Read with the known schema: with nothing pending no file carries one.
     staged = spark.read.schema(batched.schema).parquet(stage_dir)
