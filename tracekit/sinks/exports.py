@@ -68,7 +68,8 @@ def export_pending_jobs(
     """
     checkpoint_dir(spark)
     records = pending_records(runs, scan_manifest(listing)).checkpoint(eager=True)
-    done = complete_jobs(spark, records, out_dir)
+    # Found once: the sort that writes the rest reads its input twice.
+    done = complete_jobs(spark, records, out_dir).checkpoint(eager=True)
     todo = records.join(done, JOB_KEY, "left_anti")
     write_job_outputs(todo, out_dir)
     return records.select(JOB_KEY).distinct()
