@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from tracekit.llm import anomalies
 from tracekit.llm.quality import labelled
@@ -42,3 +43,15 @@ def test_without_labels_nothing_is_unusual(spark):
     got = anomalies.judge(rows, anomalies.fit(rows.where("quality is null")), ["doc_id"]).collect()
     assert {(r.doc_id, r.base_failed, r.kept) for r in got} == {(1, False, True), (2, True, False), (3, True, False), (4, False, True)}
     assert anomalies.judge(rows.where("doc_id > 9"), [], ["doc_id"]).count() == 0
+
+
+def test_limits_come_from_all_good_documents(spark):
+    texts = [" ".join(f"w{k * j % 997}{'#' * (k * j % 89 == 0)}" for j in range(50, 110)) for k in range(1, 6001)]
+    rows = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, quality int")
+    stats = anomalies.statistics(pa.array(texts))
+    shares = anomalies.shares(stats)[~anomalies.fails(stats)]
+    assert len(shares) > 5500
+    forests = anomalies.fit(rows)
+    for forest in forests:
+        score = np.sort(forest.score(shares))
+        assert np.isclose(forest.limit, score[int(np.ceil(len(score) * (1 - 0.002 / len(forests)))) - 1] + 1e-9, atol=1e-12)

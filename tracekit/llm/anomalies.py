@@ -8,6 +8,7 @@ one; further trees split on all of them, for unusual combinations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tracekit.llm import flat
 from tracekit.llm.quality import labelled
-from tracekit.llm.rows import label_sample, map_texts
+from tracekit.llm.rows import map_texts, stage
 
 SYMBOLS = flat.between_words(*b"#*$%&|<>")
 CAPITALS = flat.between_words(*range(0x41, 0x5B))
@@ -25,6 +26,9 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 DEPTH = 9
 # Trees that split on one statistic, and trees that split on all.
 SINGLE_TREES, JOINT_TREES = 20, 50
+TREE_ROWS = 256
+# Columns of ``shares``.
+SHARES = 5
 
 
 def distinct(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +89,11 @@ def shares(stats: dict[str, np.ndarray]) -> np.ndarray:
     )
 
 
+def table_shares(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """``shares`` of stored statistics."""
+    return shares({name: table.column(name).to_numpy() for name in STATISTICS})
+
+
 def usual_path(n: np.ndarray) -> np.ndarray:
     """Average path length of an unsuccessful search among ``n`` rows."""
     n = np.asarray(n, float)
@@ -117,7 +126,7 @@ class Forest:
         return 2.0 ** (-total / len(self.path) / max(float(usual_path(self.rows)), 1e-9))
 
 
-def grow(rows: np.ndarray, uses: list[int], trees: int, size: int = 256, seed: int = 3) -> Forest:
+def grow(rows: np.ndarray, uses: list[int], trees: int, size: int = TREE_ROWS, seed: int = 3) -> Forest:
     """Split random subsets of ``size`` rows at random until each row is alone or the depth is reached."""
     rows, random = rows[:, uses], np.random.default_rng(seed)
     nodes = 2 ** (DEPTH + 1) - 1
@@ -144,29 +153,48 @@ def grow(rows: np.ndarray, uses: list[int], trees: int, size: int = 256, seed: i
     return Forest(uses, column, value, path, size)
 
 
-def fit(
-    documents: DataFrame, label: str = "quality", most: int = 5000, bad: float = 0.02, lost: float = 0.002
-) -> list[Forest]:
+def fit(documents: DataFrame, label: str = "quality", bad: float = 0.02, lost: float = 0.002) -> list[Forest]:
     """Grow the forests on labelled documents; all but about ``lost`` of the good ones stay below every limit.
 
-    Uses about ``most`` documents of each label (1 is good) at most. Bad documents make up the part
-    ``bad`` of what the trees see: few enough to stand alone, enough to show how far statistics range.
+    All labelled documents are measured (1 is good), and the limits come from all good ones. An
+    isolation tree splits a few hundred rows by design; they are drawn from all documents, as many
+    as the trees can hold. Bad documents make up the part ``bad`` of what the trees see: few
+    enough to stand alone, enough to show how far statistics range.
     Documents that fail the fixed rules take no part. Without good documents, nothing is unusual.
     """
-    sample, _ = label_sample(documents, label, most)
+
+    def measured(part: pa.RecordBatch) -> dict:
+        stats = statistics(part.column("text"))
+        return stats | {"failed": fails(stats)}
+
+    known = documents.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+    known = known.select((F.col(label) == 1).alias("good"), "text", F.xxhash64("doc_id", "text").alias("draw"))
     made = ", ".join(f"{name} long" for name in STATISTICS)
-    table = map_texts(sample, lambda part: statistics(part.column("text")), [label], made).toArrow()
-    table = table.filter(pa.array(~fails({name: table[name].to_numpy() for name in STATISTICS})))
-    rows = shares({name: table[name].to_numpy() for name in STATISTICS})
-    order = np.lexsort([*rows.T, table[label].to_numpy()])
-    rows, good = rows[order], table[label].to_numpy()[order] == 1
-    if good.sum() < 2:
+    rows = map_texts(known, measured, ["good", "draw"], f"{made}, failed boolean").where("not failed")
+    rows = stage(documents.sparkSession, rows, "statistics")
+    good = rows.where("good")
+    count = good.count()
+    if count < 2:
         return []
-    few = np.random.default_rng(1).permutation(np.flatnonzero(~good))[: int(bad * good.sum())]
-    seen, every = np.concatenate([rows[good], rows[few]]), list(range(rows.shape[1]))
+    every = list(range(SHARES))
+    held = min(count, TREE_ROWS * (SINGLE_TREES * len(every) + JOINT_TREES))
+    drawn = [
+        table_shares(part.orderBy("draw", *STATISTICS).limit(n).toArrow())
+        for part, n in ((good, held), (rows.where("not good"), int(bad * held)))
+    ]
+    seen = np.concatenate(drawn)
     forests = [grow(seen, [k], SINGLE_TREES) for k in every] + [grow(seen, every, JOINT_TREES)]
-    for forest in forests:
-        forest.limit = float(np.quantile(forest.score(rows[good]), 1 - lost / len(forests))) + 1e-9
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pa.array(forest.score(table_shares(batch))) for forest in forests]
+            yield pa.RecordBatch.from_arrays(found, names)
+
+    names = [f"score_{k}" for k in range(len(forests))]
+    scored = good.mapInArrow(scores, ", ".join(f"{name} double" for name in names))
+    most = [F.percentile_approx(name, 1 - lost / len(forests), 1_000_000) for name in names]
+    for forest, limit in zip(forests, scored.agg(*most).collect()[0], strict=True):
+        forest.limit = limit + 1e-9
     return forests
 
 
