@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracekit.llm import flat
-from tracekit.llm.quality import labelled
+from tracekit.llm.quality import marks
 from tracekit.llm.rows import map_texts, stage
 
 SYMBOLS = flat.between_words(*b"#*$%&|<>")
@@ -163,15 +163,25 @@ def fit(documents: DataFrame, label: str = "quality", bad: float = 0.02, lost: f
     Documents that fail the fixed rules take no part. Without good documents, nothing is unusual.
     """
 
-    def measured(part: pa.RecordBatch) -> dict:
+    known = documents.where(F.col(label).isNotNull())
+    return fit_measured(measured(known, [label]), label, bad, lost)
+
+
+def measured(documents: DataFrame, keep: list[str]) -> DataFrame:
+    """Columns ``keep`` and the statistics of texts that pass the fixed rules, with a hash to draw rows by."""
+
+    def measure(part: pa.RecordBatch) -> dict:
         stats = statistics(part.column("text"))
         return stats | {"failed": fails(stats)}
 
-    known = documents.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    known = known.select((F.col(label) == 1).alias("good"), "text", F.xxhash64("doc_id", "text").alias("draw"))
     made = ", ".join(f"{name} long" for name in STATISTICS)
-    rows = map_texts(known, measured, ["good", "draw"], f"{made}, failed boolean").where("not failed")
-    rows = stage(documents.sparkSession, rows, "statistics")
+    known = documents.where("text is not null").withColumn("draw", F.xxhash64("doc_id", "text"))
+    return map_texts(known, measure, [*keep, "draw"], f"{made}, failed boolean").where("not failed")
+
+
+def fit_measured(rows: DataFrame, label: str, bad: float = 0.02, lost: float = 0.002) -> list[Forest]:
+    """``fit`` on the labelled rows of ``measured``."""
+    rows = stage(rows.sparkSession, rows.withColumn("good", F.col(label) == 1), "statistics")
     good = rows.where("good")
     count = good.count()
     if count < 2:
@@ -227,5 +237,7 @@ def judge(documents: DataFrame, forests: list[Forest], keep: list[str]) -> DataF
 def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics of every document, whether it fails the fixed rules, and whether it is kept."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    forests = fit(labelled(spark, folder, documents, "quality"))
+    # Labels are joined to the statistics, so that no text is moved.
+    known = measured(documents, ["doc_id"]).join(marks(spark, folder, "quality"), "doc_id")
+    forests = fit_measured(known, "quality")
     return judge(documents, forests, ["doc_id"])

@@ -142,11 +142,15 @@ def score(documents: DataFrame, model: SubwordModel, keep: list[str]) -> DataFra
     return map_texts(documents, lambda part: {"score": model.score(part.column("text"))}, keep, "score double")
 
 
+def marks(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents that the labels table marks."""
+    known = spark.read.parquet(f"{folder}/labels.parquet").where(f"doc_id is not null and {label} in (0, 1)")
+    return known.groupBy("doc_id").agg(F.max(label).alias(label))
+
+
 def labelled(spark: SparkSession, folder: str, documents: DataFrame, label: str) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the documents that the labels table marks."""
-    marks = spark.read.parquet(f"{folder}/labels.parquet").where(f"doc_id is not null and {label} in (0, 1)")
-    marks = marks.groupBy("doc_id").agg(F.max(label).alias(label))
-    return documents.select("doc_id", "text").join(marks, "doc_id")
+    return documents.select("doc_id", "text").join(marks(spark, folder, label), "doc_id")
 
 
 def quality_model(spark: SparkSession, folder: str, documents: DataFrame) -> SubwordModel:
