@@ -44,3 +44,25 @@ def test_only_written_keys_are_replaced_and_long_ones_stay_in_order(spark):
     assert lines_of(spark, out) == sorted([*wanted, ("new", 1, "c")] + [("long", i + 1, str(i + 100)) for i in range(200)])
     split(other.where("false"), out)
     assert len(lines_of(spark, out)) == 203
+
+
+def most_tasks(spark, group, action):
+    """What ``action`` returns, and the tasks of its largest stage."""
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        result = action()
+    finally:
+        sc._jsc.clearJobGroup()
+    tracker = sc.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(group)]
+    stages = [tracker.getStageInfo(s) for job in jobs if job for s in job.stageIds]
+    return result, max(s.numTasks for s in stages if s)
+
+
+def test_reading_many_outputs_takes_no_task_per_folder(spark):
+    out = work_dir(spark, "keys")
+    split(spark.range(60).select(F.col("id").cast("string").alias("key"), F.lit("a").alias("payload"), F.col("id").alias("n")), out)
+    lines, tasks = most_tasks(spark, "read-keys", lambda: lines_of(spark, out))
+    assert lines == sorted((str(i), 1, "a") for i in range(60))
+    assert tasks <= int(spark.conf.get("spark.sql.shuffle.partitions"))

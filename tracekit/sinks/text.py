@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ..operators.runs import run_line
 from ..session import checkpoint_dir, mounted_path, path_exists
-from ..sources.lines import read_text_lines
-from .folders import fill_new_folders
+from ..sources.lines import number_lines, read_splits, read_text_lines
+from .folders import fill_new_folders, read_folders
 
 
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -112,9 +112,17 @@ def split_by_key(
     writer.text(path, lineSep="\n")
 
 
+def split_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Lines of a per-key output with their key as text, not numbered yet."""
+    root = mounted_path(spark, path)
+    if root and path_exists(spark, path):
+        return read_folders(spark, root, key)
+    return read_splits(spark, path, f"value string, {key} string", [key])
+
+
 def read_split(spark: SparkSession, path: str, key: str, payload: str = "payload") -> DataFrame:
     """Read a per-key output back as ``(key, position, payload)``; keys stay text."""
-    lines = read_text_lines(spark, path, schema=f"value string, {key} string", group_by=[key], small_files=True)
+    lines = number_lines(split_lines(spark, path, key), [key], small_files=True)
     return lines.select(key, "position", F.col("line").alias(payload))
 
 

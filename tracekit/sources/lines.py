@@ -31,7 +31,6 @@ def read_text_lines(
     path: str,
     schema: str | None = None,
     group_by: list[str] | None = None,
-    small_files: bool = False,
 ) -> DataFrame:
     """Read text files as ``(file_name, line_no, line, position[, group columns])``.
 
@@ -39,22 +38,35 @@ def read_text_lines(
     all files taken in the order of their names (part files by number), restarting for each value of ``group_by``
     (for example the partition column of a partitioned text output). Pass a
     ``schema`` such as ``"value string, job string"`` to read partition columns
-    as text instead of letting Spark infer their type. With ``small_files`` the lines
-    are first gathered in few files of the checkpoint folder: opening many small
-    files costs more than their lines, and numbering reads them twice.
+    as text instead of letting Spark infer their type.
     """
+    groups = list(group_by or [])
+    return number_lines(read_splits(spark, path, schema, groups), groups)
+
+
+def read_splits(spark: SparkSession, path: str, schema: str | None, groups: list[str]) -> DataFrame:
+    """Lines of text files as ``(line, *groups, file_name, __block)``, where a split begins at ``__block``."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
-    groups = list(group_by or [])
-    raw = reader.option("lineSep", "\n").text(path).select(
+    return reader.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         *[F.col(g) for g in groups],
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__mid"),
     )
+
+
+def number_lines(lines: DataFrame, groups: list[str], small_files: bool = False) -> DataFrame:
+    """Number the lines that ``read_splits`` gives, as ``read_text_lines`` describes.
+
+    The lines of a split must follow each other in one partition. With ``small_files``
+    they are first gathered in few files of the checkpoint folder: opening many small
+    files costs more than their lines, and numbering reads them twice.
+    """
+    raw = lines.withColumn("__mid", F.monotonically_increasing_id())
     if small_files:
+        spark = lines.sparkSession
         checkpoint_dir(spark)
         raw = raw.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint(eager=True)
     splits = raw.groupBy("file_name", "__block", *groups).agg(
