@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from tracekit.session import mounted_path, work_dir
+from tracekit.sinks.exports import complete_jobs, write_job_outputs
 from tracekit.sinks.text import read_split, split_by_key
 
 KEYS = ["7", "07", "a/b=c%", "two words", "x:y?*[z]^{", "tab\t'\"#\\", "", None]
@@ -66,3 +67,12 @@ def test_reading_many_outputs_takes_no_task_per_folder(spark):
     lines, tasks = most_tasks(spark, "read-keys", lambda: lines_of(spark, out))
     assert lines == sorted((str(i), 1, "a") for i in range(60))
     assert tasks <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_finished_exports_are_found_without_a_task_per_job(spark):
+    out = work_dir(spark, "jobs")
+    records = spark.range(60).select(F.col("id").alias("job_id"), F.col("id").alias("run_start"), F.lit("a,b").alias("record"))
+    write_job_outputs(records.where("job_id > 0"), out)
+    done, tasks = most_tasks(spark, "find-finished", lambda: complete_jobs(spark, records, out).collect())
+    assert sorted(r.job_id for r in done) == list(range(1, 60))
+    assert tasks <= int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.ordering import number_rows
 from ..operators.exports import pending_records, scan_manifest
 from ..session import checkpoint_dir, list_child_names, path_exists, rename_path, work_dir
-from .text import read_split, split_by_key
+from .text import read_split, split_by_key, split_lines
 
 JOB_KEY = "job_id"
 
@@ -45,8 +45,8 @@ def complete_jobs(spark: SparkSession, records: DataFrame, out_dir: str) -> Data
     if not path_exists(spark, out_dir):
         return records.select(JOB_KEY).where(F.lit(False))
     # Sums do not depend on the lines' order, so they are read without numbering them.
-    lines = spark.read.schema(f"record string, {JOB_KEY} bigint").option("lineSep", "\n").text(out_dir)
-    on_disk = _fingerprint(lines, "record")
+    lines = split_lines(spark, out_dir, JOB_KEY).withColumn(JOB_KEY, F.col(JOB_KEY).cast("bigint"))
+    on_disk = _fingerprint(lines, "line")
     wanted = _fingerprint(records, "record")
     same = ["__n", "__bytes", "__hash"]
     return wanted.join(on_disk, [JOB_KEY, *same], "inner").select(JOB_KEY)
