@@ -101,7 +101,7 @@ def without_repeats(documents, length=400):
             if i >= gone:
                 kept.append(d[i])
         # Runs that touch without a kept byte between them are one.
-        out.append((doc_id, len(d), len(d) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
+        out.append((doc_id, len(d), len(d) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")))
     return out
 
 

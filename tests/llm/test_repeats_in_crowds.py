@@ -28,5 +28,6 @@ def test_crowded_passages(spark, monkeypatch, most):
     documents = list(enumerate(texts))
     frame = spark.createDataFrame(documents, "doc_id long, text string")
     got = repeats.without_repeats(spark, frame, 400)
-    got = got.selectExpr("doc_id", "coalesce(octet_length(text), 0)", "n_removed", "n_spans", "sha2(kept, 256)")
+    kept = ["sha2(kept, 256)", "make_valid_utf8(string(kept))"]
+    got = got.selectExpr("doc_id", "coalesce(octet_length(text), 0)", "n_removed", "n_spans", *kept)
     same(got, expected.without_repeats(documents))
