@@ -42,7 +42,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     """
     found = shingle_join.near_duplicates(spark, docs, words=5, percent=80)
     first = found.where("row = component").groupBy("row").agg(F.max("n_shingles").alias("size"))
-    marked = boxed(docs).withColumn("row", row_key()).join(first, "row")
+    # Joined from this side, rows that repeat a document are together already and not sent again.
+    marked = first.join(boxed(docs).withColumn("row", row_key()), "row")
     # Rows without words are told apart by a number, as none of them repeats another.
     alone = F.when(F.col("size") == 0, F.monotonically_increasing_id())
     return unboxed(marked.withColumn("alone", alone).dropDuplicates(["row", "alone"]), docs.columns)

@@ -80,15 +80,16 @@ def sketch(texts: pa.Array, words: int, groups: int) -> dict:
     }
 
 
-def compare(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs of documents whose shingle sets link, compared shingle by shingle.
+def compare(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs of nodes whose shingle sets link, compared shingle by shingle.
 
-    Where rows repeat a document, one of them stands for it.
+    ``texts`` holds ``node``, ``row`` and ``text``, each node once. Pairs come back with both rows.
     """
-    texts = documents.select(row_key().alias("row"), "text")
-    both = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a").dropDuplicates(["a", "b"])
-    both = both.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b").dropDuplicates(["a", "b"])
-    both = both.select("a", "b", "text_a", "text_b")
+    both = pairs
+    # Very many pairs may share their ``b``, so its text goes to where each ``a`` is.
+    for side in "ba":
+        named = [F.col(c).alias(f"{c}_{side}") for c in ("row", "text")]
+        both = both.join(texts.select(F.col("node").alias(side), *named), side)
 
     def linked(part: pa.RecordBatch) -> dict:
         sides = [shingle_sets(part.column(c), words) for c in ("text_a", "text_b")]
@@ -100,7 +101,8 @@ def compare(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
             out[k] = 100 * common >= percent * (len(x) + len(y) - common)
         return {"linked": out}
 
-    return map_texts(both, linked, ["a", "b"], "linked boolean", text="text_a").where("linked").select("a", "b")
+    keep = ["a", "b", "row_a", "row_b"]
+    return map_texts(both, linked, keep, "linked boolean", text="text_a").where("linked").select(keep)
 
 
 class Forest:
@@ -167,13 +169,11 @@ class Forest:
 
 
 def traverse(leaves: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that the trees leave over. ``leaves``: tree, row, size, bitmap, part.
+    """Pairs ``a``, ``b`` that the trees leave over. ``leaves``: tree, node, size, bitmap, part.
 
     ``part`` numbers what is connected already. A task reads its trees in order and keeps
     no more than one tree and one Arrow batch; ``spread`` bounds the leaves of a tree.
     """
-    row = leaves.schema["row"]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -191,13 +191,12 @@ def traverse(leaves: DataFrame, percent: int) -> DataFrame:
         table = table.combine_chunks()
         bitmap = np.frombuffer(b"".join(table["bitmap"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
         forest = Forest(table["tree"].to_numpy(), table["size"].to_numpy(), bitmap, table["part"].to_numpy())
-        rows = table["row"].combine_chunks()
+        nodes = table["node"].to_numpy()
         for a, b in forest.pairs(percent):
             if len(a):
-                yield pa.RecordBatch.from_arrays([rows.take(pa.array(a)), rows.take(pa.array(b))], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
 
-    kind = row.dataType.simpleString()
-    return leaves.mapInArrow(run, f"a {kind}, b {kind}")
+    return leaves.mapInArrow(run, "a long, b long")
 
 
 def spread(met: DataFrame) -> DataFrame:
@@ -217,7 +216,7 @@ def spread(met: DataFrame) -> DataFrame:
         F.ceil(F.col("main.count") / LEAVES).cast("int").alias("wide"),
         F.greatest(F.ceil((F.col("all") - F.col("main.count")) / LEAVES), F.lit(1)).cast("int").alias("deep"),
     )
-    lot = F.xxhash64("row")
+    lot = F.xxhash64("node")
     main = F.col("part") == F.col("main")
     mine = F.when(main, F.pmod(lot, F.col("wide"))).otherwise(F.pmod(lot, F.col("deep"))).cast("int")
     across = F.when(main, F.expr("transform(sequence(0, deep - 1), d -> struct(mine as x, d as y))")).otherwise(
@@ -227,7 +226,7 @@ def spread(met: DataFrame) -> DataFrame:
         "transform(sequence(0, deep - 1), d -> struct(-1 - least(mine, d) as x, greatest(mine, d) as y))"
     )).otherwise(F.expr("cast(array() as array<struct<x: int, y: int>>)"))
     dealt = met.join(held, "group").withColumn("mine", mine).withColumn("cell", F.explode(F.concat(across, among)))
-    return dealt.select(F.xxhash64("group", "cell").alias("tree"), "row", "part")
+    return dealt.select(F.xxhash64("group", "cell").alias("tree"), "node", "part")
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -252,30 +251,33 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, words: int = 5, p
         ),
         "sketches",
     )
-    same = sketches.where("size > 0").groupBy("identity").agg(F.min("row").alias("node"))
-    same = stage(spark, same, "sets")
-    nodes = sketches.join(same, "identity").where(F.col("row") == F.col("node")).dropDuplicates(["row"])
-    nodes = stage(spark, nodes.select("row", "size", "bitmap", "groups"), "nodes")
-
-    met = nodes.select("row", "size", F.explode("groups").alias("group"))
-    pivots = met.groupBy("group").agg(F.min("row").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    tries = met.join(pivots, "group").where("row != pivot").select(F.col("row").alias("a"), F.col("pivot").alias("b"))
-    links = stage(spark, compare(tries.distinct(), documents, words, percent), "links")
+    one = F.min(F.struct("row", "size", "bitmap", "groups")).alias("one")
+    nodes = sketches.where("size > 0").groupBy("identity").agg(one).select("identity", "one.*")
+    # Numbers are shorter than rows, and every node is sent once for each of its groups. They ascend with the
+    # rows, so that all groups choose their pivots in the same order: by the smallest id.
+    nodes = stage(spark, nodes.orderBy("row").withColumn("node", F.monotonically_increasing_id()), "nodes")
+
+    met = nodes.select("node", F.explode("groups").alias("group"))
+    pivots = met.groupBy("group").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = stage(spark, met.join(pivots, "group"), "groups")
+    # Only the texts of documents that meet others are needed; they are looked up once.
+    texts = met.select("node").distinct().join(nodes.select("node", "row"), "node")
+    texts = stage(spark, texts.join(keyed, "row").dropDuplicates(["row"]), "texts")
+    tries = met.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    links = stage(spark, compare(tries.distinct(), texts, words, percent), "links")
 
     # Any grouping of connected nodes will do to skip pairs: here, each node's smallest pivot.
-    parts = links.groupBy("a").agg(F.min("b").alias("b"))
-    known = nodes.join(parts, nodes["row"] == parts["a"], "left").select(
-        nodes["row"], F.explode("groups").alias("group"), F.xxhash64(F.coalesce("b", "row")).alias("part")
-    )
-    leaves = spread(known).join(nodes.select("row", "size", "bitmap"), "row")
+    parts = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("part"))
+    known = met.join(parts, "node", "left").select("node", "group", F.coalesce("part", "node").alias("part"))
+    leaves = spread(known).join(nodes.select("node", "size", "bitmap"), "node")
     leaves = leaves.repartition("tree").sortWithinPartitions("tree", "part", "size")
-    rest = traverse(leaves.select("tree", "row", "size", "bitmap", "part"), percent)
+    rest = traverse(leaves.select("tree", "node", "size", "bitmap", "part"), percent)
     rest = rest.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links = links.union(compare(rest, documents, words, percent))
+    links = links.union(compare(rest, texts, words, percent))
 
-    centers = connected(spark, links)
-    named = same.join(centers, same["node"] == centers["node"], "left").select(
-        "identity", F.coalesce("center", same["node"]).alias("component")
+    centers = connected(spark, links.select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
+    named = nodes.join(centers, nodes["row"] == centers["node"], "left").select(
+        "identity", F.coalesce("center", "row").alias("component")
     )
     return sketches.join(named, "identity", "left").select(
         "row", F.col("size").alias("n_shingles"), F.coalesce("component", "row").alias("component")
