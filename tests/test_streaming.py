@@ -71,3 +71,40 @@ def test_boundary_stream_ends_with_batch_report(spark):
     assert sorted(got.collect()) == sorted(want.collect())
     # The long, late sample meets the retired run through the archive.
     assert any(r.key == "1-0-5-9000" and r.sort_key == "1-0-10-30" for r in got.collect())
+
+
+def steps_to_compute(plan) -> list[str]:
+    """Names of the plan's steps, without those whose kept result is read."""
+    children = plan.children()
+    below = [steps_to_compute(children.apply(i)) for i in range(children.size())]
+    return [plan.nodeName(), *(name for names in below for name in names)]
+
+
+def test_a_batch_is_sequenced_and_matched_once(spark, monkeypatch):
+    handler = BoundaryStream(
+        spark, work_dir(spark, "boundary-stream-test"), spark.createDataFrame([(3,)], "job_id bigint"), late_files=1
+    )
+    steps, write = {}, handler.store.write
+
+    def recorded(df, name, batch_id, **options):
+        steps[name, batch_id] = steps_to_compute(df._jdf.queryExecution().withCachedData())
+        write(df, name, batch_id, **options)
+
+    monkeypatch.setattr(handler.store, "write", recorded)
+    monkeypatch.setattr(handler.runs.store, "write", recorded)
+    # Made-up odd lines: repeated, empty, missing, and a period that ends before it starts.
+    event_files = [(name, [line for line in lines for _ in range(2)] + ["", None]) for name, lines in EVENT_FILES[1:5]]
+    odd = [f"330,300,1,0,m1,{METRICS}", "", None]
+    usage_files = [(name, [line for line in lines for _ in range(2)] + odd) for name, lines in USAGE_FILES[1:5]]
+    for b in range(2):
+        part = slice(2 * b, 2 * b + 2)
+        handler(frame(spark, event_files[part], TASK_EVENTS).union(frame(spark, usage_files[part], TASK_USAGE)), b)
+    for name in ("records", "samples", "events", "runs"):
+        assert not {"Window", "Join", "Aggregate"} & set(steps[name, 1]), name
+
+    got = handler.finish()
+    found = runs.runs_from_events(events.project_task_events(frame(spark, event_files)))
+    samples = trace.scan_task_usage(frame(spark, usage_files))
+    report = boundary.boundary_usage_report(found, samples, handler.excluded)
+    want = sorted(report.select("sort_key", "key", "payload").collect())
+    assert want and sorted(got.collect()) == want

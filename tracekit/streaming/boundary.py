Sequence and match each streamed batch once (stream_boundary_usage)

Symptom: Each batch of trace files put its events in order several times and sent its usage samples through three joins.
Evidence: Runs, held events and held samples were each derived again from the batch's lines; one batch shuffled about 90 MB, most of it the same samples.
Fix: The ordered events are kept until the batch is written, and one join finds the records of new and earlier runs and the samples that pending schedules still need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2001 -> 2274 s, shuffle 3.69 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 33.81 -> 20.93 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4394 -> 4260 s, shuffle 24.32 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 198.07 -> 124.71 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 504 -> 504 MB; with hot keys, at 1 GB of input CPU 1656 -> 2129 s, shuffle 3.37 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 33.56 -> 20.93 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,6 +9,9 @@ where the later of the two appears:
   so far and the samples of this batch;
 - runs emitted in earlier batches are matched with this batch's samples.
 
+One join does both, and finds the samples that pending schedules still need, so
+a batch's samples are shuffled once.
+
 A sample is kept only while it can still match a run not yet emitted: a
 future run ends at or after the safe time, and starts either there too or at
 its task's pending schedule (the anchor), so a sample ending before the safe
@@ -32,6 +35,7 @@ from pyspark.sql import types as T
 
 from ..operators.boundary import (
     RUN_KEY,
+    TASK,
     exclude_jobs,
     exclusion_ids,
     format_usage_records,
@@ -42,7 +46,7 @@ from ..functions.text import strict_long, with_split_fields
 from ..schemas import SAMPLE_PERIOD_MICROS
 from ..sources.lines import LINE_COLUMNS
 from ..sources.trace import quarantine_usage_lines, scan_task_usage
-from .runs import FILE_SCHEMA, RUN_SCHEMA, RunStream, safe_time_after
+from .runs import FILE_SCHEMA, RUN_SCHEMA, RunStream, advance, safe_time_after
 from .snapshots import SnapshotStore
 
 TASK_EVENTS, TASK_USAGE = "task_events", "task_usage"
@@ -120,8 +124,9 @@ class BoundaryStream:
         events = lines.where(F.col("log") == TASK_EVENTS).select(*LINE_COLUMNS)
         usage = lines.where(F.col("log") == TASK_USAGE).select(*LINE_COLUMNS)
 
-        new_runs, run_state, safe = self.runs.step(events, batch_id)
-        new_runs = new_runs.persist()
+        seq, safe = self.runs.step(events, batch_id)
+        new_runs, run_state = advance(seq)
+        run_state = run_state.persist()
         new_keys = exclude_jobs(new_runs.select(*RUN_KEY), self.excluded)
         live = self.store.read("live_runs", batch_id - 1, LIVE_RUN_SCHEMA)
         held = self.store.read("samples", batch_id - 1, SAMPLE_STATE_SCHEMA)
@@ -129,15 +134,26 @@ class BoundaryStream:
         span = F.col("sample_end") - F.col("sample_start")
         long_ones = arrived.where(span > self.max_sample_period)
 
-        fresh = match_boundary_samples(new_keys, held.unionByName(arrived))
-        late = match_boundary_samples(live, arrived.where(span <= self.max_sample_period))
-        matched = fresh.unionByName(late)
+        # A pending schedule is a run of which only the start is known.
+        anchor = F.col("event_time")
+        pending = run_state.where(F.col("anchor")).select(*TASK, anchor.alias("run_start"), anchor.alias("run_end"))
+        runs = new_keys.withColumn("kind", F.lit("new"))
+        runs = runs.unionByName(live.withColumn("kind", F.lit("live")))
+        runs = runs.unionByName(pending.withColumn("kind", F.lit("pending")))
+        samples = held.withColumn("for_live", F.lit(False)).unionByName(
+            arrived.withColumn("for_live", span <= self.max_sample_period)
+        )
+        kind, old = F.col("kind"), F.col("sample_end") < F.lit(safe)
+        wanted = (kind == "new") | ((kind == "live") & F.col("for_live")) | ((kind == "pending") & old)
+        matched = match_boundary_samples(runs, samples).where(wanted).persist()
+
+        records = _records(matched.where(kind != "pending"))
         if long_ones.limit(1).count():
             archive = exclude_jobs(
                 self.store.read_before("runs", batch_id, RUN_SCHEMA).select(*RUN_KEY), self.excluded
             )
-            matched = matched.unionByName(match_boundary_samples(archive, long_ones))
-        self.store.write(_records(matched), "records", batch_id, fmt="text")
+            records = records.unionByName(_records(match_boundary_samples(archive, long_ones)))
+        self.store.write(records, "records", batch_id, fmt="text")
 
         retire = self._retire_before(usage, batch_id)
         still_live = live.unionByName(new_keys)
@@ -146,23 +162,13 @@ class BoundaryStream:
         self.store.write(still_live, "live_runs", batch_id)
         self.store.write(quarantine_usage_lines(usage), "rejected_usage", batch_id)
 
-        anchors = run_state.where(F.col("anchor")).select(
-            "job_id", "task_index", F.col("event_time").alias("__anchor")
-        )
-        pool = held.unionByName(arrived)
-        keep_late = pool.where(F.col("sample_end") >= F.lit(safe))
-        on_anchor = (
-            pool.where(F.col("sample_end") < F.lit(safe))
-            .join(anchors, ["job_id", "task_index"])
-            .where((F.col("sample_start") <= F.col("__anchor")) & (F.col("__anchor") <= F.col("sample_end")))
-            .drop("__anchor")
-        )
+        keep_late = held.unionByName(arrived).where(~old)
+        on_anchor = matched.where(kind == "pending").select(*keep_late.columns)
         self.store.write(keep_late.unionByName(on_anchor), "samples", batch_id)
         self.store.write(run_state, "events", batch_id)
         self.store.write(new_runs, "runs", batch_id)
-        arrived.unpersist()
-        new_runs.unpersist()
-        lines.unpersist()
+        for frame in (matched, arrived, run_state, seq, lines):
+            frame.unpersist()
 
     def finish(self) -> DataFrame:
         """End of input: emit the held runs, match them with the held samples."""

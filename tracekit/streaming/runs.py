@@ -81,14 +81,18 @@ RUN_SCHEMA = T.StructType(
 )
 
 
-def advance(state: DataFrame, new_events: DataFrame, safe_time: int | None) -> tuple[DataFrame, DataFrame]:
-    """One step: ``(runs emitted, next state)`` from held state plus new events.
+def sequence_pool(state: DataFrame, new_events: DataFrame, safe_time: int | None) -> DataFrame:
+    """Held state plus new events in task order; ``__final`` marks those no late line can precede.
 
     ``safe_time=None`` means the input has ended and everything is final.
     """
     pool = state.unionByName(new_events.withColumn("anchor", F.lit(False)))
     final: Column = F.lit(True) if safe_time is None else F.col("event_time") < F.lit(safe_time)
-    seq = sequence_task_events(pool).withColumn("__final", final)
+    return sequence_task_events(pool).withColumn("__final", final)
+
+
+def advance(seq: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One step over a sequenced pool: ``(runs emitted, next state)``."""
     runs = extract_runs(seq.where(F.col("__final") & ~F.col("anchor")), RUN_START_TYPES, RUN_END_TYPES)
 
     last = seq.where(F.col("__final")).groupBy(*TASK).agg(
@@ -125,10 +129,11 @@ class RunStream:
         self.store = SnapshotStore(spark, base)
         self.late_files = late_files
 
-    def step(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame, int]:
-        """Process a batch of lines; return ``(runs emitted, next state, safe time)``.
+    def step(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, int]:
+        """Process a batch of lines; return ``(sequenced pool, safe time)``.
 
-        Only the file progress and the rejected lines are written here.
+        Only the file progress and the rejected lines are written here. The pool is
+        kept, as the runs and the next state are both taken from it; the caller frees it.
         """
         lines = lines.select(*LINE_COLUMNS)
         events = project_task_events(lines)
@@ -141,20 +146,22 @@ class RunStream:
         state = self.store.read("events", batch_id - 1, EVENT_STATE_SCHEMA)
         if safe is None:
             safe = -(2**63)
-        runs, next_state = advance(state, events.select(*PROJECTED_EVENT_COLUMNS), safe)
+        seq = sequence_pool(state, events.select(*PROJECTED_EVENT_COLUMNS), safe).persist()
         self.store.write(quarantine_event_lines(lines), "rejected", batch_id)
-        return runs, next_state, safe
+        return seq, safe
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        runs, next_state, _ = self.step(lines, batch_id)
+        seq, _ = self.step(lines, batch_id)
+        runs, next_state = advance(seq)
         self.store.write(next_state, "events", batch_id)
         self.store.write(runs, "runs", batch_id)
+        seq.unpersist()
 
     def held_runs(self) -> DataFrame:
         """The runs still held in state, as if the input had ended."""
         state = self.store.read("events", self.store.latest("events"), EVENT_STATE_SCHEMA)
         empty = self.spark.createDataFrame([], EVENT_STATE_SCHEMA).drop("anchor")
-        runs, _ = advance(state, empty, None)
+        runs, _ = advance(sequence_pool(state, empty, None))
         return runs
 
     def finish(self) -> DataFrame:
