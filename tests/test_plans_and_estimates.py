@@ -9,6 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tracekit.operators.boundary import match_boundary_samples
 from tracekit.plans import export_queries as eq
 from tracekit.plans import trace_queries as tq
 from tracekit.plans import window_queries as wq
@@ -126,3 +127,26 @@ def test_run_duration_quantiles_ranks(spark, sf001):
 
 def test_runs_are_extracted_in_one_scan(spark, sf0001):
     assert plan_text(tq.extract_runs(spark, sf0001)).count("- Scan parquet") == 1
+
+
+def test_a_sample_of_one_period_is_sent_to_the_join_once(spark, monkeypatch):
+    first = -(2**63)
+    runs = spark.createDataFrame(
+        [(1, 1, 20, 25), (1, 1, 5, 31), (1, 1, 20, 25), (1, 2, first, 7)],
+        "job_id long, task_index long, run_start long, run_end long",
+    )
+    samples = spark.createDataFrame(
+        [(1, 1, 0, 10), (1, 1, 10, 20), (1, 1, 15, 25), (1, 1, 20, 30), (1, 1, 20, 30), (1, 2, first, first + 1)],
+        "job_id long, task_index long, sample_start long, sample_end long",
+    )
+    sent, join = [], type(samples).join
+    monkeypatch.setattr(type(samples), "join", lambda self, other, *on: sent.append(other) or join(self, other, *on))
+    wanted = sorted(
+        (*r[:2], *r[2:], *s[2:], s[2] <= r[2] <= s[3], s[2] <= r[3] <= s[3])
+        for r in runs.collect()
+        for s in samples.collect()
+        if r[:2] == s[:2] and (s[2] <= r[2] <= s[3] or s[2] <= r[3] <= s[3])
+    )
+    for width in (10, 1):
+        assert sorted(map(tuple, match_boundary_samples(runs, samples, bucket_width=width).collect())) == wanted
+    assert sent[0].count() == samples.count()

@@ -7,10 +7,12 @@ not match.
 
 The plain form joins every run of a task with every sample of it and filters,
 so its cost is runs x samples per task. ``match_boundary_samples`` instead cuts
-the time axis into buckets of one sample period: a run is sent to the (at most
-two) buckets of its endpoints and a sample to the buckets it touches, and the
-join key becomes (job, task, tier, bucket). Each kept pair is emitted from
-exactly one bucket (the start's when the start matches, else the end's), so no
+the time axis into buckets of one sample period, and the join key becomes (job,
+task, tier, bucket). A sample stands in every second bucket that it touches, from
+its first; an endpoint looks in its own bucket and in the one before, so it meets
+each sample that holds it once. Samples are many and wide, runs few and narrow:
+a sample of one period is sent once. Each kept pair is emitted from exactly one
+bucket (for the start when the start matches, else for the end), so no
 ``distinct`` is needed and real duplicates survive.
 
 A sample spanning ``max_buckets`` buckets or more (never the case for
@@ -90,10 +92,11 @@ def match_boundary_samples(
     sample_cols = [c for c in samples.columns if c not in TASK]
 
     rb0, rb1 = floor_div("run_start", bucket_width), floor_div("run_end", bucket_width)
+    # Before the first bucket there is none: null, which meets no sample.
+    before0, before1 = (F.try_subtract(b, F.lit(1)) for b in (rb0, rb1))
     run_slots = F.array_distinct(
         F.array(
-            F.struct(F.lit(0).alias("tier"), rb0.alias("b")),
-            F.struct(F.lit(0).alias("tier"), rb1.alias("b")),
+            *[F.struct(F.lit(0).alias("tier"), b.alias("b")) for b in (before0, rb0, before1, rb1)],
             F.struct(F.lit(1).alias("tier"), F.lit(0).cast("bigint").alias("b")),
         )
     )
@@ -107,7 +110,7 @@ def match_boundary_samples(
     sample_slots = F.when(
         narrow,
         F.transform(
-            F.sequence(sb0, sb1), lambda b: F.struct(F.lit(0).alias("tier"), b.alias("b"))
+            F.sequence(sb0, sb1, F.lit(2).cast("bigint")), lambda b: F.struct(F.lit(0).alias("tier"), b.alias("b"))
         ),
     ).otherwise(F.array(F.struct(F.lit(1).alias("tier"), F.lit(0).cast("bigint").alias("b"))))
     # An inverted period holds no point, so it can never match.
@@ -115,9 +118,11 @@ def match_boundary_samples(
         "*", F.inline(sample_slots).alias("__tier", "__b")
     )
     start_in, end_in = _contains("run_start"), _contains("run_end")
-    by_bucket = (start_in & (F.col("__b") == F.col("__rb0"))) | (
-        ~start_in & end_in & (F.col("__b") == F.col("__rb1"))
-    )
+
+    def looks_here(bucket: str):
+        return F.col("__b").isin(F.col(bucket), F.try_subtract(F.col(bucket), F.lit(1)))
+
+    by_bucket = (start_in & looks_here("__rb0")) | (~start_in & end_in & looks_here("__rb1"))
     keep = F.when(F.col("__tier") == 0, by_bucket).otherwise(start_in | end_in)
     out_cols = [*TASK, *run_cols, *sample_cols]
     return (
