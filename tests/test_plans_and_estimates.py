@@ -13,6 +13,7 @@ from tracekit.operators.boundary import match_boundary_samples
 from tracekit.plans import export_queries as eq
 from tracekit.plans import trace_queries as tq
 from tracekit.plans import window_queries as wq
+from tracekit.plans.load_queries import days_of
 
 from .conftest import data_root
 from .oracle import duck
@@ -129,6 +130,16 @@ def test_runs_are_extracted_in_one_scan(spark, sf0001):
     assert plan_text(tq.extract_runs(spark, sf0001)).count("- Scan parquet") == 1
 
 
+def test_loaded_days_are_counted_in_one_read(spark):
+    # Made-up rows: one comes twice, one has no file name, and the task 1-1 is in two files.
+    rows = [(0, "a", "1", "1"), (0, "a", "1", "1"), (0, "b", "1", "1"), (0, None, "1", "2"), (3, "b", "2", "1")]
+    stored = spark.createDataFrame(rows, "day long, file_name string, job_id string, task_index string").coalesce(2)
+    days = days_of(stored, "task_usage")
+    assert plan_text(days).count("- Scan ExistingRDD") + plan_text(days).count("- * Scan ExistingRDD") == 1
+    assert sorted(map(tuple, days.collect())) == [("task_usage", 0, 4, 3, 2), ("task_usage", 3, 1, 1, 1)]
+    assert days_of(stored.where("day > 3"), "task_usage").count() == 0
+
+
 def test_a_sample_of_one_period_is_sent_to_the_join_once(spark, monkeypatch):
     first = -(2**63)
     runs = spark.createDataFrame(

@@ -27,9 +27,11 @@ def load_trace_logs(spark: SparkSession, text_dir: str, folder: str) -> DataFram
 
 
 def days_of(rows: DataFrame, log: str) -> DataFrame:
-    """Lines, files and tasks per day, each counted over partial counts."""
-    files = rows.groupBy("day", "file_name").agg(F.count(F.lit(1)).alias("n"))
-    files = files.groupBy("day").agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_files"))
-    tasks = rows.select("day", strict_long("job_id").alias("job"), strict_long("task_index").alias("task")).distinct()
-    tasks = tasks.groupBy("day").agg(F.count(F.lit(1)).alias("n_tasks"))
-    return files.join(tasks, "day").select(F.lit(log).alias("log"), "day", "n_lines", "n_files", "n_tasks")
+    """Lines, files and tasks per day, counted in one read of the rows."""
+    task = F.struct(strict_long("job_id").alias("job"), strict_long("task_index").alias("task"))
+    counts = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct(F.struct("file_name")).alias("n_files"),
+        F.count_distinct(task).alias("n_tasks"),
+    )
+    return counts.select(F.lit(log).alias("log"), "day", "n_lines", "n_files", "n_tasks")
